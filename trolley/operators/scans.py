@@ -25,20 +25,27 @@ def _block(order: str, block_size: int):
 def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str,
                 block_size: int = BLOCK_SIZE) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same ``keys`` whose
-    ``order`` is at most this row's (ties included, as a RANGE frame)."""
+    ``order`` is at most this row's (ties included, as a RANGE frame). Like
+    SQL's windowed sum, NULL values are skipped and the result is NULL until
+    the first non-NULL value."""
+    zero = F.lit(0).cast(df.schema[value].dataType)
     blocked = df.withColumn("_block", _block(order, block_size))
     inner = Window.partitionBy(*keys, "_block").orderBy(order).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    within = blocked.withColumn("_within", F.sum(value).over(inner))
-    totals = within.groupBy(*keys, "_block").agg(F.sum(value).alias("_block_total"))
+    within = (blocked.withColumn("_within", F.sum(value).over(inner))
+              .withColumn("_within_n", F.count(value).over(inner)))
+    totals = within.groupBy(*keys, "_block").agg(F.sum(value).alias("_block_total"),
+                                                 F.count(value).alias("_block_n"))
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_block",
-                            F.coalesce(F.sum("_block_total").over(before),
-                                       F.lit(0).cast(df.schema[value].dataType)).alias("_offset"))
+                            F.sum("_block_total").over(before).alias("_offset"),
+                            F.sum("_block_n").over(before).alias("_offset_n"))
+    seen = F.coalesce(F.col("_offset_n"), F.lit(0)) + F.col("_within_n") > 0
+    total = F.coalesce(F.col("_offset"), zero) + F.coalesce(F.col("_within"), zero)
     return (within.join(offsets, [*keys, "_block"])
-            .withColumn(out, F.col("_offset") + F.col("_within"))
-            .drop("_block", "_within", "_offset"))
+            .withColumn(out, F.when(seen, total))
+            .drop("_block", "_within", "_within_n", "_offset", "_offset_n"))
 
 
 def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out: str,
