@@ -10,7 +10,8 @@ options and the table's schema gives the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from trolley.sources.tables import write_attempt
 
@@ -26,12 +27,17 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Spark's reader would turn a quoted empty field into NULL as well, since it
+# compares both with the NULL marker; quoted empties are read as this mark
+# first and turned back into empty strings.
+EMPTY_MARK = "\u0001"
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -50,4 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     reader = spark.read.schema(schema)
     for key, value in READ_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    df = reader.csv(path)
+    cols = [F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema.fields]
+    return df.select(*cols)

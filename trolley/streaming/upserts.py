@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trolley.session import job_dir
 from trolley.sources.schemas import ORDER_LINES, ORDERS
-from trolley.sources.shop import load_shop, normalised_eval_set
+from trolley.sources.shop import clean_orders, normalised_eval_set, read_table
 from trolley.streaming.runner import (BATCH_COLUMN, committed_batches, read_stream, run_until_caught_up,
                                       stream_source_path)
 
@@ -66,7 +66,8 @@ def upsert_purchase_counts(spark: SparkSession, data_dir: str, state_dir: str |
     state = state_dir or job_dir(spark, "upsert_purchase_counts", data_dir)
     lines = read_stream(spark, stream_source_path(spark, data_dir, "order_lines_prior"),
                         ORDER_LINES, max_files_per_trigger)
-    prior_orders = load_shop(spark, data_dir).orders_in("prior")
+    orders = clean_orders(read_table(spark, data_dir, "shop_orders"))
+    prior_orders = orders.filter(F.col("eval_set") == "prior")
     plan = purchase_count_updates(lines, prior_orders)
     log = f"{state}/changes"
     run_until_caught_up(plan, "update", f"{state}/checkpoint", log)
