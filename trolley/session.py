@@ -29,6 +29,9 @@ DEFAULT_CONF = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "8g"
+
+
 def build_session(app_name: str = "trolley", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
@@ -41,6 +44,10 @@ def build_session(app_name: str = "trolley", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # in local mode the driver JVM also runs every task; the 1 GB
+            # default leaves joins and aggregates starved for memory
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

@@ -10,7 +10,7 @@ and the validation job to handle explicitly.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +41,16 @@ def check_schema(name: str, found, declared) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one shop table with its declared schema (after checking the file's)."""
+    """Read one shop table, checked against its declared schema.
+
+    The file's own schema is read from the Parquet footer and compared with
+    the declaration; the table is then used with exactly the declared
+    columns, so extra columns are pruned at the scan.
+    """
     declared = SHOP_TABLES[name]
-    path = table_path(data_dir, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(table_path(data_dir, name))
+    check_schema(name, df.schema, declared)
+    return df.select(*[f.name for f in declared.fields])
 
 
 def normalised_eval_set(col: Column | str = "eval_set") -> Column:
@@ -69,31 +74,50 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     return dedupe(orders.withColumn("eval_set", normalised_eval_set()), "shop_orders")
 
 
-@dataclass(frozen=True)
 class Shop:
-    """The cleaned shop tables of one data folder. All members are lazy plans."""
+    """The cleaned shop tables of one data folder.
+
+    Tables are read on first use, so a job touching two tables never opens
+    the other four. Every member is a lazy plan.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return clean_orders(read_table(self.spark, self.data_dir, "shop_orders"))
+
+    @cached_property
+    def prior_lines(self) -> DataFrame:
+        return dedupe(read_table(self.spark, self.data_dir, "order_lines_prior"),
+                      "order_lines_prior")
+
+    @cached_property
+    def train_lines(self) -> DataFrame:
+        return dedupe(read_table(self.spark, self.data_dir, "order_lines_train"),
+                      "order_lines_train")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "products")
+
+    @cached_property
+    def aisles(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "aisles")
 
-    orders: DataFrame
-    prior_lines: DataFrame
-    train_lines: DataFrame
-    products: DataFrame
-    aisles: DataFrame
-    departments: DataFrame
+    @cached_property
+    def departments(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "departments")
 
     def orders_in(self, eval_set: str) -> DataFrame:
         return self.orders.filter(F.col("eval_set") == eval_set)
 
 
 def load_shop(spark: SparkSession, data_dir: str) -> Shop:
-    """Read and clean the six order and catalog tables of ``data_dir``."""
-    return Shop(
-        orders=clean_orders(read_table(spark, data_dir, "shop_orders")),
-        prior_lines=dedupe(read_table(spark, data_dir, "order_lines_prior"), "order_lines_prior"),
-        train_lines=dedupe(read_table(spark, data_dir, "order_lines_train"), "order_lines_train"),
-        products=read_table(spark, data_dir, "products"),
-        aisles=read_table(spark, data_dir, "aisles"),
-        departments=read_table(spark, data_dir, "departments"),
-    )
+    """The cleaned order and catalog tables of ``data_dir`` (read on first use)."""
+    return Shop(spark, data_dir)
 
 
 def target_lines(shop: Shop) -> DataFrame:
