@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import posixpath
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,22 +21,22 @@ MISSING_MARKERS = ("", "NA")
 _STAGED = "archive string, member string, staged string, n_bytes bigint"
 
 
-def _member_name(archive_path: str) -> str:
-    base = posixpath.basename(archive_path)
-    return base[:-4] if base.endswith(".zip") else base
-
-
 def _extractor(staging_dir: str):
+    """The per-task extraction function. It refers to nothing in this package,
+    so executors need only the standard library, pandas and pyarrow."""
     def extract(batches):
+        import posixpath
         import shutil
         import zipfile
 
+        import pandas as pd
         from pyarrow import fs as pafs
 
         for batch in batches:
             rows = []
             for archive in batch["path"]:
-                member = _member_name(archive)
+                base = posixpath.basename(archive)
+                member = base[:-4] if base.endswith(".zip") else base
                 src_fs, src = pafs.FileSystem.from_uri(archive)
                 target = f"{staging_dir.rstrip('/')}/{member[:-4]}/{member}"
                 dst_fs, dst = pafs.FileSystem.from_uri(target)
