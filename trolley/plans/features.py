@@ -25,7 +25,7 @@ positions so that one enormous user cannot end up in a single task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from trolley.functions.scores import attractiveness, effective_periodicity
 from trolley.operators.scans import previous_value, running_sum
 from trolley.plans.cleaning_sql import CLEAN_CTES, HISTORY_CTES
-from trolley.plans.prep import labelled_history_of, labelled_prior_orders, labelled_users_of
-from trolley.session import job_dir
+from trolley.plans.prep import labelled_history_of, labelled_prior_orders, target_orders_of
+from trolley.session import job_dir, shared_dir
 from trolley.sources.shop import Shop, load_shop
 from trolley.sources.tables import RunFolder
 
@@ -90,52 +90,73 @@ def periodicity_of(pairs: DataFrame) -> DataFrame:
         "n_intervals")
 
 
-def last_day_of(history: DataFrame) -> DataFrame:
-    """The largest timeline day among each user's history lines."""
-    return history.groupBy("user_id").agg(F.max("day").alias("last_day"))
-
-
-def target_products_of(shop: Shop, labelled: DataFrame) -> DataFrame:
+def target_products_of(shop: Shop, targets: DataFrame) -> DataFrame:
     """(user, product) pairs of each labelled user's target order."""
-    targets = labelled.select("user_id", F.col("target_order_id").alias("order_id"))
+    targets = targets.select("user_id", F.col("target_order_id").alias("order_id"))
     return (shop.train_lines.select("order_id", "product_id").join(targets, "order_id")
             .select("user_id", "product_id").distinct())
 
 
-@dataclass
 class FeatureInputs:
-    """The shared intermediate tables of the feature pipeline (lazy plans,
-    or tables read back from storage when a job has written them)."""
+    """The shared intermediate tables of the feature pipeline.
+
+    The per-pair statistics feed the recency, the periodicity, the labels
+    and the user's last day, so they are computed once and checkpointed to
+    the shared checkpoint folder on first use: later steps read that small
+    table instead of re-scanning and re-joining the history lines for each
+    use, and a lost executor costs a re-read rather than a recomputation.
+    Any member can be replaced by a table read back from storage.
+    """
 
-    shop: Shop
-    labelled: DataFrame
-    timeline: DataFrame
-    history: DataFrame
-    pairs: DataFrame
-    periodicity: DataFrame
+    def __init__(self, shop: Shop, timeline: DataFrame | None = None):
+        self.shop = shop
+        if timeline is not None:
+            self.timeline = timeline
 
     @classmethod
     def build(cls, shop: Shop, timeline: DataFrame | None = None) -> "FeatureInputs":
-        timeline = timeline if timeline is not None else timeline_of(shop)
-        history = history_of(shop, timeline)
-        pairs = pair_stats_of(history)
-        return cls(shop, labelled_users_of(shop), timeline, history, pairs, periodicity_of(pairs))
+        return cls(shop, timeline)
+
+    @cached_property
+    def targets(self) -> DataFrame:
+        return target_orders_of(self.shop)
+
+    @cached_property
+    def timeline(self) -> DataFrame:
+        return timeline_of(self.shop)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return history_of(self.shop, self.timeline)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        shared_dir(self.shop.spark)
+        return pair_stats_of(self.history).checkpoint(eager=True)
+
+    @cached_property
+    def periodicity(self) -> DataFrame:
+        return periodicity_of(self.pairs)
+
+    @cached_property
+    def chosen(self) -> DataFrame:
+        return target_products_of(self.shop, self.targets).withColumn("_hit", F.lit(1))
 
     def recency(self) -> DataFrame:
-        return (self.pairs.join(last_day_of(self.history), "user_id")
+        last_day = self.pairs.groupBy("user_id").agg(F.max("latest_day").alias("last_day"))
+        return (self.pairs.join(last_day, "user_id")
                 .withColumn("recency", F.col("last_day") - F.col("first_day"))
                 .withColumn("recency_last", F.col("last_day") - F.col("latest_day")))
 
     def labels(self) -> DataFrame:
-        chosen = target_products_of(self.shop, self.labelled).withColumn("_hit", F.lit(1))
         return (self.pairs.select("user_id", "product_id", "n_orders")
-                .join(chosen, ["user_id", "product_id"], "left")
+                .join(self.chosen, ["user_id", "product_id"], "left")
                 .select("user_id", "product_id", "n_orders",
                         F.coalesce("_hit", F.lit(0)).alias("selected")))
 
     def scored(self) -> DataFrame:
         """Recency rows with periodicity, d, p and attractiveness."""
-        gaps = self.labelled.select("user_id", "target_gap")
+        gaps = self.targets.select("user_id", "target_gap")
         return (self.recency()
                 .join(self.periodicity.select("product_id", "periodicity"), "product_id", "left")
                 .join(gaps, "user_id", "left")
@@ -144,8 +165,7 @@ class FeatureInputs:
                 .withColumn("attractiveness", attractiveness("d", "p")))
 
     def features(self) -> DataFrame:
-        chosen = target_products_of(self.shop, self.labelled).withColumn("_hit", F.lit(1))
-        return (self.scored().join(chosen, ["user_id", "product_id"], "left")
+        return (self.scored().join(self.chosen, ["user_id", "product_id"], "left")
                 .select("user_id", "product_id", "n_orders", "recency", "periodicity", "d", "p",
                         "attractiveness", F.coalesce("_hit", F.lit(0)).alias("selected")))
 

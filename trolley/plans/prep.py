@@ -134,19 +134,23 @@ def preview_orders(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
 # Labelled users and their history
 # ---------------------------------------------------------------------------
 
+def target_orders_of(shop: Shop) -> DataFrame:
+    """Each user's target order and its gap. With several train orders the
+    one with the highest order number (then lowest order id) is the target."""
+    train = shop.orders_in("train")
+    return (train.groupBy("user_id")
+            .agg(F.max_by(F.struct("order_id", "days_since_prior_order"),
+                          F.struct(F.col("order_number"), -F.col("order_id"))).alias("t"))
+            .select("user_id", F.col("t.order_id").alias("target_order_id"),
+                    F.col("t.days_since_prior_order").alias("target_gap")))
+
+
 def labelled_users_of(shop: Shop) -> DataFrame:
     """One row per user with a train order: the target order, its gap, and
-    the number of prior orders. With several train orders the one with the
-    highest order number (then lowest order id) is the target."""
-    train = shop.orders_in("train")
-    target = (train.groupBy("user_id")
-              .agg(F.max_by(F.struct("order_id", "days_since_prior_order"),
-                            F.struct(F.col("order_number"), -F.col("order_id"))).alias("t"))
-              .select("user_id", F.col("t.order_id").alias("target_order_id"),
-                      F.col("t.days_since_prior_order").alias("target_gap")))
+    the number of prior orders."""
     n_prior = (shop.orders_in("prior").groupBy("user_id")
                .agg(F.count_distinct("order_id").alias("n_prior")))
-    return (target.join(n_prior, "user_id", "left")
+    return (target_orders_of(shop).join(n_prior, "user_id", "left")
             .select("user_id", "target_order_id", "target_gap",
                     F.coalesce("n_prior", F.lit(0).cast("long")).alias("n_prior")))
 
