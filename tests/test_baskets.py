@@ -110,3 +110,22 @@ def test_inspect_and_top_rules_follow_their_order(spark, data_root):
     assert len(top) == 4
     assert all(r.lift <= cut * (1 + 1e-9) for r in rules if (list(r.antecedent), r.consequent)
                not in [(list(t.antecedent), t.consequent) for t in top])
+
+
+def test_rules_from_item_sets_equal_the_model_rules(spark, data_root):
+    from trolley.operators import itemsets
+    parsed = baskets.read_basket_file(spark, f"{data_root}/sf0.01").select("items")
+    n = parsed.count()
+    model = itemsets.mine(parsed, "items", 0.02, 0.3)
+    derived = itemsets.rules_from_itemsets(itemsets.frequent_itemsets(model, n), n, 0.3)
+    from_model = itemsets.association_rules(model, n)
+
+    def measures(df):
+        return {(tuple(r.antecedent), r.consequent): (r["count"], r.support, r.confidence, r.lift)
+                for r in df.collect()}
+
+    got, want = measures(derived), measures(from_model)
+    assert got.keys() == want.keys() and len(got) > 0
+    for key, (count, support, confidence, lift) in want.items():
+        assert got[key][0] == count
+        assert got[key][1:] == pytest.approx((support, confidence, lift), rel=1e-12)

@@ -154,15 +154,27 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, s: float = MIN_SUPPORT
 
 def association_rules(spark: SparkSession, data_dir: str, s: float = MIN_SUPPORT,
                       c: float = MIN_CONFIDENCE, out_dir: str | None = None) -> DataFrame:
-    """Rules X => y from the basket text; the rule table is written."""
-    model, n = _mined(parsed_baskets(spark, data_dir), s, c)
+    """Rules X => y from the basket text; the rule table is written.
+
+    The parsed baskets are written first: FP-Growth reads its input in
+    several passes (row count, item counts, conditional trees), and each
+    pass then re-reads that table instead of re-parsing the text.
+    """
     run = RunFolder.open(spark, out_dir or job_dir(spark, "association_rules", data_dir),
                          resume=False)
-    rules = run.table("rules", lambda: itemsets.association_rules(model, n))
+    baskets = run.table("baskets", lambda: parsed_baskets(spark, data_dir).select("items"))
+    rules = _written_rules(run, baskets, s, c)
     run.commit()
     return rules
 
 
+def _written_rules(run: RunFolder, baskets: DataFrame, s: float, c: float) -> DataFrame:
+    """Mine written ``baskets``; write the item sets, then the rules derived from them."""
+    model, n = _mined(baskets, s, c)
+    sets = run.table("itemsets", lambda: itemsets.frequent_itemsets(model, n))
+    return run.table("rules", lambda: itemsets.rules_from_itemsets(sets, n, c))
+
+
 def _rule_order():
     return [F.size("antecedent") + 1, F.array_join("antecedent", " "), "consequent"]
 
@@ -189,12 +201,17 @@ def top_rules_by_lift(spark: SparkSession, data_dir: str, k: int = 4, s: float =
 
 def order_product_rules(spark: SparkSession, data_dir: str, s: float = MIN_SUPPORT,
                         c: float = MIN_CONFIDENCE, out_dir: str | None = None) -> DataFrame:
-    """Product rules mined from the prior orders' baskets; the rule table is written."""
-    baskets = baskets_from_orders_of(load_shop(spark, data_dir))
-    model, n = _mined(baskets, s, c)
+    """Product rules mined from the prior orders' baskets; the rule table is written.
+
+    Building the baskets deduplicates and groups the largest table, so they
+    are written once and FP-Growth's passes read that table back rather than
+    rebuilding the baskets for each pass.
+    """
     run = RunFolder.open(spark, out_dir or job_dir(spark, "order_product_rules", data_dir),
                          resume=False)
-    rules = run.table("rules", lambda: itemsets.association_rules(model, n))
+    baskets = run.table("baskets", lambda: baskets_from_orders_of(
+        load_shop(spark, data_dir)).select("items"))
+    rules = _written_rules(run, baskets, s, c)
     run.commit()
     return rules
 
@@ -206,7 +223,7 @@ def rule_mining_run(spark: SparkSession, data_dir: str, s: float = MIN_SUPPORT,
     baskets = run.table("baskets", lambda: parsed_baskets(spark, data_dir))
     model, n = _mined(baskets, s, c)
     sets = run.table("itemsets", lambda: itemsets.frequent_itemsets(model, n))
-    rules = run.table("rules", lambda: itemsets.association_rules(model, n))
+    rules = run.table("rules", lambda: itemsets.rules_from_itemsets(sets, n, c))
     n_items = baskets.select(F.explode("items")).distinct().count()
     counts = (n, n_items, sets.count(), rules.count())
     run.commit(dict(zip(["n_baskets", "n_items", "n_itemsets", "n_rules"], counts)))
