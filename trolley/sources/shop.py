@@ -62,12 +62,17 @@ def normalised_eval_set(col: Column | str = "eval_set") -> Column:
 def dedupe(df: DataFrame, name: str) -> DataFrame:
     """Count each exact repeat row once.
 
-    The tables promise that rows equal on their copy keys are exact copies, so
-    deduplicating on those keys equals whole-row ``distinct`` while shuffling
-    on two longs at most. Map-side partial aggregation collapses copies before
+    The tables promise that rows equal on their copy keys (``COPY_KEYS``) are
+    exact copies, so whole-row ``distinct`` equals deduplicating on those
+    keys. ``distinct`` is planned as a hash aggregate with grouping keys only;
+    ``dropDuplicates`` on a key subset keeps the other columns with ``first``
+    aggregates, which fall back to a sort-based aggregate as soon as one of
+    them is a string. Map-side partial aggregation collapses copies before
     the shuffle, so a burst of repeats never reaches one reducer whole.
     """
-    return df.dropDuplicates(COPY_KEYS[name])
+    if name not in COPY_KEYS:
+        raise KeyError(f"no copy keys declared for {name}")
+    return df.distinct()
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
