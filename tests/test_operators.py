@@ -111,3 +111,23 @@ def test_split_and_sample_sizes_are_exact(spark):
     first = {r.user_id for r in sample_keys(keys, "user_id", 0.1, salt="a").collect()}
     assert first == {r.user_id for r in sample_keys(keys, "user_id", 0.1, salt="a").collect()}
     assert first != {r.user_id for r in sample_keys(keys, "user_id", 0.1, salt="b").collect()}
+
+
+def test_competition_rank_matches_brute_force(spark):
+    import random
+
+    from trolley.operators.ranking import competition_rank
+    rng = random.Random(7)
+    # heavy ties, NULLs and a spread of distinct values
+    values = [(i, rng.choice([None, 0.0, 0.5, 1.0, rng.random(), float(rng.randint(0, 30))]))
+              for i in range(3000)]
+    df = spark.createDataFrame(values, "id long, v double")
+    known = [v for _, v in values if v is not None]
+    for descending in (True, False):
+        for n_buckets in (1, 8, 1024):
+            got = {r.id: r.rank for r in
+                   competition_rank(df, "v", descending=descending, n_buckets=n_buckets).collect()}
+            better = (lambda u, v: u > v) if descending else (lambda u, v: u < v)
+            expected = {i: None if v is None else 1 + sum(1 for u in known if better(u, v))
+                        for i, v in values}
+            assert got == expected

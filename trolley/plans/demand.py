@@ -110,6 +110,19 @@ def rare_products_of(lines: DataFrame, cap: int = 5, n: int = 50, power: float =
     return _weighted(bottom_n_with_ties(rare, "n", n), power)
 
 
+def hourly_department_mix_of(lines: DataFrame) -> DataFrame:
+    """Each department's percentage of the lines of every weekday and hour.
+
+    Lines are counted per (weekday, hour, department) first; the share is
+    then a window over at most one row per department of each weekday and
+    hour, never over lines.
+    """
+    counts = (_with_weekday(lines)
+              .groupBy("weekday", F.col("order_hour_of_day").alias("hour"), "department")
+              .agg(F.count(F.lit(1)).alias("n_lines")))
+    return share_of_group(counts, "n_lines", ["weekday", "hour"], "pct_lines")
+
+
 def weekday_name_check_of(lines: DataFrame) -> DataFrame:
     """Weekday code against derived weekday name, zero cells included."""
     named = _with_weekday(lines).select("order_dow", "weekday")
@@ -189,6 +202,16 @@ def rare_products(spark: SparkSession, data_dir: str, cap: int = 5, n: int = 50,
     return rare_products_of(_lines_with_product(load_shop(spark, data_dir)), cap, n, power)
 
 
+def hourly_department_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which departments make up the lines of each weekday and hour."""
+    shop = load_shop(spark, data_dir)
+    departments = shop.departments.select("department_id", "department")
+    products = shop.products.select("product_id", "department_id")
+    lines = (target_lines(shop).select("product_id", "order_dow", "order_hour_of_day")
+             .join(products, "product_id", "left").join(departments, "department_id", "left"))
+    return hourly_department_mix_of(lines)
+
+
 def weekday_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekday_name_check_of(target_lines(load_shop(spark, data_dir)))
 
@@ -351,3 +374,14 @@ names AS (SELECT DISTINCT weekday FROM named)
 SELECT codes.order_dow, names.weekday, coalesce(c.n, 0) AS n
 FROM codes CROSS JOIN names LEFT JOIN c ON c.order_dow = codes.order_dow AND c.weekday = names.weekday
 """
+
+HOURLY_DEPARTMENT_MIX_SQL = f"""
+WITH {CLEAN_CTES}, {TARGET_LINES_CTE},
+c AS (SELECT {WEEKDAY_SQL} AS weekday, t.order_hour_of_day AS hour, d.department,
+             count(*) AS n_lines
+      FROM target t LEFT JOIN products p ON t.product_id = p.product_id
+           LEFT JOIN departments d ON p.department_id = d.department_id
+      GROUP BY ALL)
+SELECT weekday, hour, department, n_lines,
+       100.0 * n_lines / sum(n_lines) OVER (PARTITION BY weekday, hour) AS pct_lines FROM c
+"""
