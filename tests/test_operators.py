@@ -131,3 +131,31 @@ def test_competition_rank_matches_brute_force(spark):
             expected = {i: None if v is None else 1 + sum(1 for u in known if better(u, v))
                         for i, v in values}
             assert got == expected
+
+
+def test_range_split_quantiles_match_numpy_per_group(spark):
+    import numpy as np
+    rng = random.Random(11)
+    rows = []
+    for g in range(4):
+        for _ in range(rng.randint(1, 600)):
+            # group 0 is nearly all one value; the others spread or repeat
+            v = 5 if g == 0 and rng.random() < 0.95 else rng.choice(
+                [rng.randint(0, 10), rng.randint(0, 10 ** 6)])
+            rows.append((g, v))
+    rows.append((9, 42))
+    df = spark.createDataFrame(rows, "g int, x long")
+    qs = {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.9, "e": 1.0}
+    for n_buckets in (2, 5, 256):
+        got = {r.g: (r.a, r.b, r.c, r.d, r.e) for r in quantiles_from_histogram(
+            histogram(df, "x", ["g"]), "x", qs, group=["g"], n_buckets=n_buckets).collect()}
+        for g in {r[0] for r in rows}:
+            values = [v for k, v in rows if k == g]
+            expected = tuple(np.quantile(values, list(qs.values())))
+            assert got[g] == pytest.approx(expected), (n_buckets, g)
+
+
+def test_quantiles_of_nothing_are_one_null_row(spark):
+    df = spark.createDataFrame([(None,)], "x long")
+    rows = quantiles_from_histogram(histogram(df, "x"), "x", {"m": 0.5}).collect()
+    assert [r.m for r in rows] == [None]

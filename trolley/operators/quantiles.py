@@ -5,7 +5,7 @@ pos = (n - 1) * q, lo = floor(pos), hi = ceil(pos) and v sorted from 0.
 Values are first reduced to a histogram of (value, count) per group with
 map-side partial aggregation, so repeated values (basket sizes, codes,
 counts) cost one row each; order statistics are read off the cumulative
-counts of that histogram.
+counts of that histogram, one value range at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+N_BUCKETS = 256
+
 
 def histogram(df: DataFrame, value: str, group: list[str] | None = None) -> DataFrame:
     """(group..., value, count) over non-NULL values."""
@@ -22,21 +24,67 @@ def histogram(df: DataFrame, value: str, group: list[str] | None = None) -> Data
 
 
 def quantiles_from_histogram(hist: DataFrame, value: str, qs: dict[str, float],
-                             group: list[str] | None = None) -> DataFrame:
-    """One row per group with a column per named quantile (NULL without values)."""
-    group = group or []
-    order = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*group)
-    cum = (hist.withColumn("_cum", F.sum("_count").over(order))
-           .withColumn("_n", F.sum("_count").over(whole)))
+                             group: list[str] | None = None,
+                             n_buckets: int = N_BUCKETS) -> DataFrame:
+    """One row per group with a column per named quantile (NULL without values).
+
+    ``hist`` holds (group..., value, _count) with one row per distinct value.
+    An id column has as many distinct values as rows, so the order
+    statistics are not read off one window over a group's whole histogram:
+
+    1. approximate quantiles of each group's distinct values give up to
+       ``n_buckets - 1`` cut points (a table of groups x cut points);
+    2. every distinct value falls into the range between two cut points, and
+       exact counts per (group, range) give each range's offset;
+    3. only the ranges holding a wanted order statistic (two per quantile)
+       are windowed, each about 1/``n_buckets`` of the group's values.
+
+    The cut points only decide the ranges; the result is exact.
+    """
+    group = list(group or [])
+    keys = group or ["_g"]
+    if not group:
+        hist = hist.withColumn("_g", F.lit(0))
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    key = F.col(value).cast("double")
+    cuts = hist.groupBy(*keys).agg(
+        F.percentile_approx(key, probs, 10 * n_buckets).alias("_cuts"))
+    ranged = (hist.join(cuts, keys)
+              .withColumn("_range", F.size(F.filter("_cuts", lambda c: c < key)))
+              .drop("_cuts"))
+    totals = ranged.groupBy(*keys, "_range").agg(F.sum("_count").alias("_in_range"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = (totals
+               .withColumn("_before", F.coalesce(F.sum("_in_range").over(earlier),
+                                                 F.lit(0).cast("long")))
+               .withColumn("_n", F.sum("_in_range").over(Window.partitionBy(*keys))))
+
+    def position(q: float):
+        return (F.col("_n") - 1).cast("double") * F.lit(float(q))
+
+    holds = F.lit(False)
+    for q in qs.values():
+        for rank in (F.floor(position(q)), F.ceil(position(q))):
+            holds = holds | ((F.col("_before") <= rank)
+                             & (rank < F.col("_before") + F.col("_in_range")))
+    wanted = offsets.filter(holds).select(*keys, "_range", "_before", "_n")
+    inside = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, 0)
+    cum = (ranged.join(wanted, [*keys, "_range"])
+           .withColumn("_cum", F.col("_before") + F.sum("_count").over(inside)))
     aggs = []
     for name, q in qs.items():
-        pos = (F.col("_n") - 1).cast("double") * F.lit(float(q))
+        pos = position(q)
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs += [F.min(F.when(F.col("_cum") > lo, F.col(value))).alias(f"_{name}_lo"),
                  F.min(F.when(F.col("_cum") > hi, F.col(value))).alias(f"_{name}_hi"),
                  F.max(pos - lo).alias(f"_{name}_frac")]
-    picked = cum.groupBy(*group).agg(*aggs)
+    picked = cum.groupBy(*keys).agg(*aggs)
+    if not group:
+        # one row even without values, as an aggregate over nothing gives
+        picked = (hist.sparkSession.range(1).select(F.lit(0).alias("_g"))
+                  .join(picked, "_g", "left"))
     out = [F.col(g) for g in group]
     for name in qs:
         lo_v = F.col(f"_{name}_lo").cast("double")
