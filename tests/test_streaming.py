@@ -64,3 +64,22 @@ def test_orders_table_keeps_one_row_per_order(spark, scratch):
     got = sorted(tuple(r) for r in table.collect())
     assert got == [(1, 1, "train", 2, 0, 9, 1.0), (2, 1, "prior", 1, 0, 9, None)]
     assert table.groupBy("order_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_purchase_counts_compact_and_keep_merging(spark, scratch):
+    data, state = f"{scratch}/data", f"{scratch}/state"
+    orders = [(10, 1, "prior", 1, 0, 9, None), (11, 1, "prior", 2, 0, 9, 3.0),
+              (12, 1, "prior", 3, 0, 9, 3.0), (20, 2, "prior", 1, 0, 9, None)]
+    _landing(spark, data, [(1, "a", 1, 1), (2, "b", 1, 1)], [(1, "fruit", 1)], [(1, "produce")],
+             orders)
+    batches = [[(10, 1, 1, 0)], [(11, 1, 1, 1), (20, 2, 1, 0)], [(10, 1, 1, 0)], [(12, 1, 1, 1)]]
+    for rows in batches[:3]:
+        _drop_batch(spark, data, "order_lines_prior", rows, schemas.ORDER_LINES)
+        upserts.upsert_purchase_counts(spark, data, state_dir=state, compact_after=2)
+    # the second run found batches 0 and 1 after no base and folded them
+    assert [b for b, _ in upserts.committed_bases(spark, f"{state}/base")] == [1]
+    _drop_batch(spark, data, "order_lines_prior", batches[3], schemas.ORDER_LINES)
+    table = upserts.upsert_purchase_counts(spark, data, state_dir=state, compact_after=2)
+    # batches 2 and 3 followed the base, so the fourth run folded them too
+    assert [b for b, _ in upserts.committed_bases(spark, f"{state}/base")] == [1, 3]
+    assert sorted(tuple(r) for r in table.collect()) == [(1, 1, 3, 1, 3), (2, 2, 1, 1, 1)]

@@ -9,8 +9,12 @@ batch never adds rows twice and readers only see committed files.
 micro-batch emits the new totals of the keys it touched (update mode); those
 rows are appended, tagged with the batch id, to a change log, and the keyed
 table is the latest row of each key. Writing a batch costs only its own
-rows, not a rewrite of the whole table; a periodic compaction can fold the
-log into a base table.
+rows, not a rewrite of the whole table. Once ``compact_after`` batches have
+piled up since the last base table, the latest row of every key is written
+as a new base table named after the last batch it covers, so a read takes
+the newest base plus only the batches after it. A base is published with
+its commit marker last; a stop midway leaves the previous base in use.
+Nothing is deleted: older bases and batches stay readable.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trolley.session import job_dir
+from trolley.sources.tables import committed_attempt, list_dir, write_attempt
 from trolley.sources.schemas import ORDER_LINES, ORDERS
 from trolley.sources.shop import clean_orders, normalised_eval_set, read_table
 from trolley.streaming.runner import (BATCH_COLUMN, committed_batches, read_stream, run_until_caught_up,
@@ -52,30 +57,82 @@ def purchase_count_updates(lines: DataFrame, prior_orders: DataFrame) -> DataFra
         F.max("order_number").alias("last_order_number"))
 
 
-def latest_per_key(changes: DataFrame, keys: list[str], version: str) -> DataFrame:
-    """The newest row of each key in a change log."""
+def latest_per_key(changes: DataFrame, keys: list[str], version: str,
+                   keep_version: bool = False) -> DataFrame:
+    """The newest row of each key in a change log (with its version if asked)."""
     values = [c for c in changes.columns if c not in keys and c != version]
+    kept = [*values, version] if keep_version else values
     latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(version)).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+        F.max_by(F.struct(*kept), F.col(version)).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in kept])
+
+
+BASE_PREFIX = "upto="
+COMPACT_AFTER = 8
+
+
+def committed_bases(spark: SparkSession, base_dir: str) -> list[tuple[int, str]]:
+    """(last batch covered, folder) of every committed base table, oldest first."""
+    found = []
+    for name in list_dir(spark, base_dir):
+        if name.startswith(BASE_PREFIX):
+            path = committed_attempt(spark, f"{base_dir.rstrip('/')}/{name}")
+            if path is not None:
+                found.append((int(name[len(BASE_PREFIX):]), path))
+    return sorted(found)
+
+
+def keyed_changes(spark: SparkSession, state: str) -> tuple[DataFrame | None, int, int]:
+    """Rows to fold for the current table: the newest base and the batches after it.
+
+    Returns (rows or None, last batch covered, number of batches after the base).
+    """
+    bases = committed_bases(spark, f"{state}/base")
+    upto = bases[-1][0] if bases else -1
+    newer = [(b, path) for b, path in committed_batches(spark, f"{state}/changes") if b > upto]
+    parts = [spark.read.parquet(bases[-1][1])] if bases else []
+    if newer:
+        parts.append(spark.read.parquet(*[path for _, path in newer]))
+    if not parts:
+        return None, upto, 0
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows, (newer[-1][0] if newer else upto), len(newer)
+
+
+def compact(spark: SparkSession, state: str, keys: list[str]) -> int | None:
+    """Fold the newest base and later batches into a new base; return the last batch it covers."""
+    rows, last, n_newer = keyed_changes(spark, state)
+    if rows is None or n_newer == 0:
+        return None
+    target = f"{state}/base/{BASE_PREFIX}{last:012d}"
+    if committed_attempt(spark, target) is None:
+        write_attempt(latest_per_key(rows, keys, BATCH_COLUMN, keep_version=True), target)
+    return last
 
 
 def upsert_purchase_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge batches of prior lines into purchase counts keyed by user and product."""
+                           max_files_per_trigger: int | None = None,
+                           compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Merge batches of prior lines into purchase counts keyed by user and product.
+
+    Compacts first when ``compact_after`` or more batches follow the newest
+    base table.
+    """
     state = state_dir or job_dir(spark, "upsert_purchase_counts", data_dir)
     lines = read_stream(spark, stream_source_path(spark, data_dir, "order_lines_prior"),
                         ORDER_LINES, max_files_per_trigger)
     orders = clean_orders(read_table(spark, data_dir, "shop_orders"))
     prior_orders = orders.filter(F.col("eval_set") == "prior")
     plan = purchase_count_updates(lines, prior_orders)
-    log = f"{state}/changes"
-    run_until_caught_up(plan, "update", f"{state}/checkpoint", log)
-    batches = committed_batches(spark, log)
-    if not batches:
+    keys = ["user_id", "product_id"]
+    run_until_caught_up(plan, "update", f"{state}/checkpoint", f"{state}/changes")
+    _, _, n_newer = keyed_changes(spark, state)
+    if n_newer >= compact_after:
+        compact(spark, state, keys)
+    rows, _, _ = keyed_changes(spark, state)
+    if rows is None:
         return spark.createDataFrame([], plan.schema)
-    changes = spark.read.parquet(*[path for _, path in batches])
-    return latest_per_key(changes, ["user_id", "product_id"], BATCH_COLUMN)
+    return latest_per_key(rows, keys, BATCH_COLUMN)
 
 
 # Reference SQL (DuckDB dialect): the final tables after every batch.
