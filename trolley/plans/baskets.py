@@ -57,7 +57,9 @@ def write_basket_file(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def baskets_from_orders_of(shop) -> DataFrame:
     prior = shop.orders_in("prior").select("order_id")
-    lines = shop.prior_lines.join(prior, "order_id", "left_semi")
+    # exact repeat lines need no dedupe of their own: the item set drops them
+    lines = shop.raw_prior_lines.select("order_id", "product_id").join(prior, "order_id",
+                                                                        "left_semi")
     return (lines.groupBy("order_id")
             .agg(F.array_sort(F.collect_set("product_id")).alias("items"))
             .withColumn("n_items", F.size("items")))

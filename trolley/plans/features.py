@@ -35,7 +35,7 @@ from trolley.operators.scans import previous_value, running_sum
 from trolley.plans.cleaning_sql import CLEAN_CTES, HISTORY_CTES
 from trolley.plans.prep import labelled_history_of, labelled_prior_orders, target_orders_of
 from trolley.session import job_dir, shared_dir
-from trolley.sources.shop import Shop, load_shop, read_table
+from trolley.sources.shop import Shop, join_lines, load_shop
 from trolley.sources.tables import RunFolder
 
 
@@ -51,15 +51,12 @@ def timeline_of(shop: Shop) -> DataFrame:
 def history_of(shop: Shop, timeline: DataFrame) -> DataFrame:
     """Distinct history lines with their user, order number and timeline day.
 
-    The raw lines meet the timeline first and repeats are dropped after: the
-    timeline columns depend on ``order_id`` alone, so this equals joining
-    the distinct lines, and the ``distinct`` over columns that include
-    ``order_id`` reuses the join's partitioning on ``order_id``. The largest
-    table is shuffled once on its way into the features instead of twice.
+    The raw lines meet the timeline first and repeats are dropped after
+    (``join_lines``), so the largest table is shuffled once on its way into
+    the features instead of twice.
     """
     placed = timeline.select("order_id", "user_id", "order_number", "day")
-    raw = read_table(shop.spark, shop.data_dir, "order_lines_prior")
-    return raw.join(placed, "order_id").distinct().select(
+    return join_lines(shop.raw_prior_lines, placed).select(
         "user_id", "product_id", "order_id", "order_number", "day",
         "add_to_cart_order", "reordered")
 
@@ -189,8 +186,8 @@ def _inputs(spark: SparkSession, data_dir: str) -> FeatureInputs:
 def purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """History orders in which each labelled user bought each product."""
     shop = load_shop(spark, data_dir)
-    history = shop.prior_lines.join(labelled_prior_orders(shop).select("order_id", "user_id"),
-                                    "order_id")
+    history = join_lines(shop.raw_prior_lines.select("order_id", "product_id"),
+                         labelled_prior_orders(shop).select("order_id", "user_id"))
     return history.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("n_orders"))
 
 

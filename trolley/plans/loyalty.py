@@ -13,8 +13,9 @@
 Plan notes: every measure is a grouped aggregate with map-side partial
 aggregation, so a user or product holding a large share of the lines (the
 hot product is about a tenth of all lines) is pre-aggregated in every task
-before its shuffle. Lines meet their orders on ``order_id``, which no single
-value dominates. The distinct buyer count groups by (product, user) first and
+before its shuffle. Raw lines meet their orders on ``order_id``, which no
+single value dominates, and repeats are dropped after the join
+(``join_lines``). The distinct buyer count groups by (product, user) first and
 then by product. The rank avoids a window over the whole table (see
 ``competition_rank``); its input, one row per product, is checkpointed to
 the shared folder first because the rank reads it three times.
@@ -29,7 +30,7 @@ from trolley.operators.ranking import competition_rank
 from trolley.plans.cleaning_sql import CLEAN_CTES
 from trolley.plans.prep import labelled_prior_orders
 from trolley.session import shared_dir
-from trolley.sources.shop import Shop, load_shop
+from trolley.sources.shop import Shop, join_lines, load_shop
 
 
 def user_order_profile_of(shop: Shop) -> DataFrame:
@@ -47,8 +48,8 @@ def user_order_profile_of(shop: Shop) -> DataFrame:
     per_order_user = orders.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_prior_orders"),
         F.avg("days_since_prior_order").alias("mean_days_between"))
-    lines = shop.prior_lines.select("order_id", "reordered").join(
-        orders.select("order_id", "user_id"), "order_id")
+    lines = join_lines(shop.raw_prior_lines.select("order_id", "product_id", "reordered"),
+                       orders.select("order_id", "user_id"))
     per_line_user = lines.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_prior_lines"),
         F.count_if(F.col("reordered") == 1).alias("_n_reordered"),
@@ -74,7 +75,7 @@ def product_reorder_rate_of(shop: Shop) -> DataFrame:
     lines (flag 1), the reorder rate over all its lines, and its rank by that
     rate (1 is the highest; ties share the lowest rank)."""
     prior = shop.orders_in("prior").select("order_id", "user_id")
-    lines = shop.prior_lines.select("order_id", "product_id", "reordered").join(prior, "order_id")
+    lines = join_lines(shop.raw_prior_lines.select("order_id", "product_id", "reordered"), prior)
     per_product = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("user_id").alias("n_buyers"),

@@ -104,6 +104,15 @@ class Shop:
         return dedupe(read_table(self.spark, self.data_dir, "order_lines_train"),
                       "order_lines_train")
 
+    @cached_property
+    def raw_prior_lines(self) -> DataFrame:
+        """Prior lines as stored, exact repeats included (see ``join_lines``)."""
+        return read_table(self.spark, self.data_dir, "order_lines_prior")
+
+    @cached_property
+    def raw_train_lines(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "order_lines_train")
+
     @cached_property
     def products(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "products")
@@ -120,6 +129,24 @@ class Shop:
         return self.orders.filter(F.col("eval_set") == eval_set)
 
 
+def join_lines(lines: DataFrame, orders: DataFrame, how: str = "inner",
+               lines_first: bool = True) -> DataFrame:
+    """Join raw lines to order rows on ``order_id``, then count each repeat once.
+
+    ``orders`` must hold at most one row per ``order_id`` (any selection of
+    columns from the cleaned orders does). Every column ``orders`` adds is
+    then a function of ``order_id``, so dropping repeats after the join
+    equals joining the distinct lines. The ``distinct`` groups on columns
+    that include ``order_id`` and so reuses the join's partitioning on
+    ``order_id``: on a shuffled join the lines cross the network once
+    instead of once to deduplicate and once more to meet their orders.
+    ``lines_first`` puts the lines on the left (``how`` applies as written).
+    """
+    joined = (lines.join(orders, "order_id", how) if lines_first
+              else orders.join(lines, "order_id", how))
+    return joined.distinct()
+
+
 def load_shop(spark: SparkSession, data_dir: str) -> Shop:
     """The cleaned order and catalog tables of ``data_dir`` (read on first use)."""
     return Shop(spark, data_dir)
@@ -131,7 +158,7 @@ def target_lines(shop: Shop) -> DataFrame:
     A line whose order is unknown or not a train order keeps NULL order columns.
     """
     train_orders = shop.orders_in("train").drop("eval_set")
-    return shop.train_lines.join(train_orders, "order_id", "left")
+    return join_lines(shop.raw_train_lines, train_orders, "left")
 
 
 def enriched_target_lines(shop: Shop) -> DataFrame:
