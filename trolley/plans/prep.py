@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from trolley.plans.cleaning_sql import CLEAN_CTES
 from trolley.session import job_dir
 from trolley.sources.schemas import SHOP_TABLES
-from trolley.sources.shop import (Shop, clean_orders, dedupe, join_lines, load_shop,
-                                  normalised_eval_set, read_table)
+from trolley.sources.shop import (Shop, clean_orders, dedupe, load_shop, normalised_eval_set,
+                                  read_table)
 from trolley.sources.tables import RunFolder
 
 
@@ -166,8 +166,7 @@ def labelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_with_lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """``orders`` (one row per order) left-joined to raw ``lines``, repeats once."""
-    return (join_lines(lines, orders, "left", lines_first=False)
+    return (orders.join(lines, "order_id", "left")
             .select("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
                     "days_since_prior_order", "product_id", "add_to_cart_order", "reordered"))
 
@@ -176,15 +175,15 @@ def orders_with_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior orders of labelled users left-joined to their lines; an order
     without lines keeps one row with NULL line columns."""
     shop = load_shop(spark, data_dir)
-    return orders_with_lines_of(labelled_prior_orders(shop), shop.raw_prior_lines)
+    return orders_with_lines_of(labelled_prior_orders(shop), shop.prior_lines)
 
 
 def labelled_history_of(shop: Shop) -> DataFrame:
     cols = ["user_id", "order_id", "order_number", "days_since_prior_order",
             "product_id", "add_to_cart_order", "reordered"]
-    history = (join_lines(shop.raw_prior_lines, labelled_prior_orders(shop))
+    history = (shop.prior_lines.join(labelled_prior_orders(shop), "order_id")
                .select(F.lit("history").alias("set"), *cols))
-    target = (join_lines(shop.raw_train_lines, shop.orders_in("train"))
+    target = (shop.train_lines.join(shop.orders_in("train"), "order_id")
               .select(F.lit("target").alias("set"), *cols))
     return history.unionByName(target)
 
