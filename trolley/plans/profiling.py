@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from trolley.operators.quantiles import quantiles_from_histogram
 from trolley.plans.cleaning_sql import CLEAN_CTES
-from trolley.sources.shop import enriched_target_lines, load_shop, read_table
+from trolley.sources.shop import enriched_target_lines, load_shop
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
@@ -78,11 +78,13 @@ def approx_buyers_per_product(spark: SparkSession, data_dir: str, rsd: float = 0
     product costs one small sketch per task rather than a set of its buyers.
     ``rsd`` is the relative standard deviation of the estimate.
     """
-    # Exact repeat rows cannot change a distinct count, so the raw tables are
-    # joined without the two deduplicating shuffles.
-    lines = read_table(spark, data_dir, "order_lines_prior").select("order_id", "product_id")
-    orders = read_table(spark, data_dir, "shop_orders").select("order_id", "user_id")
-    lines = lines.join(orders, "order_id")
+    # Lines are deduplicated before they meet their orders even though repeats
+    # cannot change a distinct count: the dedupe collapses copies in every
+    # task before the shuffle, while the join alone would send a burst of
+    # copies of one line to a single task.
+    shop = load_shop(spark, data_dir)
+    lines = shop.prior_lines.select("order_id", "product_id").join(
+        shop.orders.select("order_id", "user_id"), "order_id")
     return lines.groupBy("product_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("n_buyers"))
 
