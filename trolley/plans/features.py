@@ -34,9 +34,9 @@ from trolley.functions.scores import attractiveness, effective_periodicity
 from trolley.operators.scans import previous_value, running_sum
 from trolley.plans.cleaning_sql import CLEAN_CTES, HISTORY_CTES
 from trolley.plans.prep import labelled_history_of, labelled_prior_orders, target_orders_of
-from trolley.session import job_dir, shared_dir
+from trolley.session import job_dir
 from trolley.sources.shop import Shop, load_shop
-from trolley.sources.tables import RunFolder
+from trolley.sources.tables import RunFolder, materialize
 
 
 def timeline_of(shop: Shop) -> DataFrame:
@@ -101,8 +101,8 @@ class FeatureInputs:
     """The shared intermediate tables of the feature pipeline.
 
     The per-pair statistics feed the recency, the periodicity, the labels
-    and the user's last day, so they are computed once and checkpointed to
-    the shared checkpoint folder on first use: later steps read that small
+    and the user's last day, so they are computed once and written as
+    Parquet to the shared folder on first use: later steps read that small
     table instead of re-scanning and re-joining the history lines for each
     use, and a lost executor costs a re-read rather than a recomputation.
     Any member can be replaced by a table read back from storage.
@@ -131,8 +131,7 @@ class FeatureInputs:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        shared_dir(self.shop.spark)
-        return pair_stats_of(self.history).checkpoint(eager=True)
+        return materialize(pair_stats_of(self.history), "pair_stats")
 
     @cached_property
     def periodicity(self) -> DataFrame:

@@ -16,8 +16,8 @@ hot product is about a tenth of all lines) is pre-aggregated in every task
 before its shuffle. Lines meet their orders on ``order_id``, which no single
 value dominates. The distinct buyer count groups by (product, user) first and
 then by product. The rank avoids a window over the whole table (see
-``competition_rank``); its input, one row per product, is checkpointed to
-the shared folder first because the rank reads it three times.
+``competition_rank``); its input, one row per product, is written to the
+shared folder first because the rank reads it three times.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from trolley.operators.ranking import competition_rank
 from trolley.plans.cleaning_sql import CLEAN_CTES
 from trolley.plans.prep import labelled_prior_orders
-from trolley.session import shared_dir
 from trolley.sources.shop import Shop, load_shop
+from trolley.sources.tables import materialize
 
 
 def user_order_profile_of(shop: Shop) -> DataFrame:
@@ -84,8 +84,7 @@ def product_reorder_rate_of(shop: Shop) -> DataFrame:
     # the rank reads its input three times (cut points, histogram, join back):
     # one row per product is written to the shared folder once instead of
     # re-aggregating the lines for each read
-    shared_dir(shop.spark)
-    named = named.checkpoint(eager=True)
+    named = materialize(named, "product_reorder_rates")
     return competition_rank(named, "reorder_rate", "rank").select(
         "product_id", "product_name", "n_lines", "n_buyers", "n_reordered", "reorder_rate",
         F.col("rank").cast("long").alias("rank"))

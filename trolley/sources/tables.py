@@ -171,3 +171,19 @@ def latest_committed(spark: SparkSession, root: str) -> RunFolder | None:
 def commit_meta(spark: SparkSession, run: RunFolder) -> dict:
     text = read_text(spark, f"{run.path}/{COMMIT_MARKER}")
     return json.loads(text) if text else {}
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder of the shared folder and read it back.
+
+    This cuts the lineage like ``Dataset.checkpoint`` but stores compressed
+    columns instead of serialized rows, and later reads prune columns and
+    skip row groups by their statistics. Each call writes a new folder
+    (``<shared>/trolley/materialized/<name>/<stamp>``), so concurrent jobs never
+    share one; nothing is removed.
+    """
+    from trolley.session import shared_dir
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/trolley/materialized/{name}/{_stamp()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
