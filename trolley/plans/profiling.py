@@ -71,12 +71,16 @@ def profile_target_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(enriched_target_lines(load_shop(spark, data_dir)))
 
 
-def approx_buyers_per_product(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_buyers_per_product(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct buyers of each product over all prior lines.
 
     HyperLogLog++ sketches are built per partition and merged, so the hot
     product costs one small sketch per task rather than a set of its buyers.
-    ``rsd`` is the relative standard deviation of the estimate.
+    ``rsd`` is the relative standard deviation of the estimate. Every task
+    holds one fixed-size sketch per product it sees, so the sketch size
+    matters: 0.02 needs a quarter of the registers of 0.01 and still puts
+    5% error beyond two and a half standard deviations; small counts are
+    counted nearly exactly either way.
     """
     # Lines are deduplicated before they meet their orders even though repeats
     # cannot change a distinct count: the dedupe collapses copies in every

@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trolley.sources.schemas import COPY_KEYS, SHOP_TABLES
 
@@ -63,16 +64,20 @@ def dedupe(df: DataFrame, name: str) -> DataFrame:
     """Count each exact repeat row once.
 
     The tables promise that rows equal on their copy keys (``COPY_KEYS``) are
-    exact copies, so whole-row ``distinct`` equals deduplicating on those
-    keys. ``distinct`` is planned as a hash aggregate with grouping keys only;
-    ``dropDuplicates`` on a key subset keeps the other columns with ``first``
-    aggregates, which fall back to a sort-based aggregate as soon as one of
-    them is a string. Map-side partial aggregation collapses copies before
-    the shuffle, so a burst of repeats never reaches one reducer whole.
+    exact copies, so grouping on further columns changes nothing. String
+    columns join the grouping keys: a string kept with ``first`` would turn
+    the hash aggregate into a sort-based one, and as a key it lets filters on
+    it (``eval_set``) run below the dedupe. Numeric columns stay ``first``
+    aggregates, which the optimizer drops when a query does not read them,
+    so the scan and the shuffle carry only the columns in use (a whole-row
+    ``distinct`` would carry every column). Map-side partial aggregation
+    collapses copies before the shuffle, so a burst of repeats never reaches
+    one reducer whole.
     """
-    if name not in COPY_KEYS:
-        raise KeyError(f"no copy keys declared for {name}")
-    return df.distinct()
+    keys = list(COPY_KEYS[name])
+    keys += [f.name for f in df.schema.fields
+             if isinstance(f.dataType, T.StringType) and f.name not in keys]
+    return df.dropDuplicates(keys)
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
