@@ -114,3 +114,26 @@ def test_build_demand_reports_writes_every_report(spark, scratch, tmp_path):
 def prep_reports(spark, folder, out):
     from trolley.plans.demand import build_demand_reports
     return build_demand_reports(spark, folder, out_dir=out)
+
+
+def test_materialize_writes_a_fresh_table_and_reads_it_back(spark):
+    from trolley.session import shared_dir
+    from trolley.sources.tables import materialize
+    df = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k long, v string")
+    first, second = materialize(df, "probe"), materialize(df, "probe")
+    assert sorted(first.collect(), key=str) == sorted(df.collect(), key=str)
+    assert first.inputFiles() and not set(first.inputFiles()) & set(second.inputFiles())
+    assert len(list_dir(spark, f"{shared_dir(spark)}/trolley/materialized/probe")) == 2
+
+
+def test_dedupe_keeps_pruning_and_filters_at_the_scan(spark, data_root):
+    from trolley.sources.shop import load_shop
+    shop = load_shop(spark, os.path.join(data_root, "sf0.001"))
+    lines_plan = shop.prior_lines.select("order_id", "product_id")._jdf.queryExecution() \
+        .executedPlan().toString()
+    # only the two columns read are scanned, not the whole row
+    assert "ReadSchema: struct<order_id:bigint,product_id:bigint>" in lines_plan
+    orders_plan = shop.orders_in("prior").select("order_id")._jdf.queryExecution() \
+        .optimizedPlan().toString()
+    # the eval_set filter sits below the deduplicating aggregate
+    assert orders_plan.index("Aggregate") < orders_plan.index("Filter")
