@@ -66,6 +66,21 @@ def test_product_reorder_rate_on_odd_rows(spark, odd_shop_dir):
     assert got == {1: (3, 2, 1, 0.333333, 1), 2: (1, 1, 0, 0.0, 2)}
 
 
+def test_order_gap_distribution(spark, shop_dir):
+    rows = loyalty.order_gap_distribution(spark, shop_dir).collect()
+    got = {r.days_since_prior_order: (r.n_orders, _r(r.pct_orders)) for r in rows}
+    # six prior orders: three first orders and gaps of 10, 20 and 4 days
+    assert got == {None: (3, 50.0), 10.0: (1, 16.666667), 20.0: (1, 16.666667),
+                   4.0: (1, 16.666667)}
+
+
+def test_order_gap_distribution_on_odd_rows(spark, odd_shop_dir):
+    rows = loyalty.order_gap_distribution(spark, odd_shop_dir).collect()
+    got = {r.days_since_prior_order: (r.n_orders, _r(r.pct_orders)) for r in rows}
+    # the copied order counts once; the train orders are left out
+    assert got == {None: (2, 66.666667), 3.0: (1, 33.333333)}
+
+
 def test_hourly_department_mix(spark, shop_dir):
     rows = demand.hourly_department_mix(spark, shop_dir).collect()
     got = {(r.weekday, r.hour, r.department): (r.n_lines, _r(r.pct_lines)) for r in rows}
@@ -86,6 +101,7 @@ def _rows(rows):
     (loyalty.user_order_profile, loyalty.USER_ORDER_PROFILE_SQL),
     (loyalty.product_reorder_rate, loyalty.PRODUCT_REORDER_RATE_SQL),
     (demand.hourly_department_mix, demand.HOURLY_DEPARTMENT_MIX_SQL),
+    (loyalty.order_gap_distribution, loyalty.ORDER_GAP_DISTRIBUTION_SQL),
 ])
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_matches_reference_sql(spark, data_root, query, sql, folder):

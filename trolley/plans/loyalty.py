@@ -5,6 +5,10 @@
   basket size, mean days between orders and the share of lines that were
   reorders. This is the user-level view that joins a user's orders with
   their baskets.
+* ``order_gap_distribution``: prior orders per number of days since the
+  user's previous order (first orders, which have no gap, as their own
+  row), with each value's share of all prior orders: the weekly and
+  monthly rhythm of repurchase (30 means 30 or more).
 * ``product_reorder_rate``: one row per product bought in a prior order,
   with its lines, distinct buyers, reordered lines and reorder rate, ranked
   by that rate with ties sharing a rank, so products can be ranked by
@@ -69,6 +73,26 @@ def user_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_order_profile_of(load_shop(spark, data_dir))
 
 
+def order_gap_distribution_of(shop: Shop) -> DataFrame:
+    """Prior orders per ``days_since_prior_order`` value (NULL: first orders)
+    and their percentage of all prior orders.
+
+    One grouped count with map-side partial aggregation; the total is a
+    scalar subquery, so no window spans the whole table.
+    """
+    orders = shop.orders_in("prior").select("days_since_prior_order")
+    total = orders.agg(F.count(F.lit(1)).alias("_n")).scalar()
+    return (orders.groupBy("days_since_prior_order")
+            .agg(F.count(F.lit(1)).alias("n_orders"))
+            .select("days_since_prior_order", "n_orders",
+                    (F.lit(100.0) * F.col("n_orders") / total).alias("pct_orders")))
+
+
+def order_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days customers wait between orders, over all prior orders."""
+    return order_gap_distribution_of(load_shop(spark, data_dir))
+
+
 def product_reorder_rate_of(shop: Shop) -> DataFrame:
     """Per product bought in a prior order: lines, distinct buyers, reordered
     lines (flag 1), the reorder rate over all its lines, and its rank by that
@@ -129,3 +153,11 @@ SELECT g.product_id, p.product_name, g.n_lines, g.n_buyers, g.n_reordered,
        rank() OVER (ORDER BY g.n_reordered / g.n_lines DESC) AS rank
 FROM g LEFT JOIN products p ON g.product_id = p.product_id
 """
+
+ORDER_GAP_DISTRIBUTION_SQL = f"""
+WITH {CLEAN_CTES},
+po AS (SELECT days_since_prior_order FROM orders_c WHERE eval_set = 'prior')
+SELECT days_since_prior_order, count(*) AS n_orders,
+       100.0 * count(*) / (SELECT count(*) FROM po) AS pct_orders
+FROM po GROUP BY days_since_prior_order
+"""
