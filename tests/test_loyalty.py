@@ -81,6 +81,21 @@ def test_order_gap_distribution_on_odd_rows(spark, odd_shop_dir):
     assert got == {None: (2, 66.666667), 3.0: (1, 33.333333)}
 
 
+def test_department_reorder_rate(spark, shop_dir):
+    rows = loyalty.department_reorder_rate(spark, shop_dir).collect()
+    got = {r.department: (r.n_lines, r.n_reordered, _r(r.reorder_rate)) for r in rows}
+    # produce: products 1 and 3 (6 lines, 2 reordered); dairy: 2 and 4 (5 lines, 2)
+    assert got == {"produce": (6, 2, 0.333333), "dairy": (5, 2, 0.4)}
+
+
+def test_department_reorder_rate_on_odd_rows(spark, odd_shop_dir):
+    rows = loyalty.department_reorder_rate(spark, odd_shop_dir).collect()
+    got = {r.department: (r.n_lines, r.n_reordered, _r(r.reorder_rate)) for r in rows}
+    # the copy counts once, the line without a flag is not a reorder and the
+    # line of an unknown order is left out
+    assert got == {"produce": (3, 1, 0.333333), "dairy": (1, 0, 0.0)}
+
+
 def test_hourly_department_mix(spark, shop_dir):
     rows = demand.hourly_department_mix(spark, shop_dir).collect()
     got = {(r.weekday, r.hour, r.department): (r.n_lines, _r(r.pct_lines)) for r in rows}
@@ -102,6 +117,7 @@ def _rows(rows):
     (loyalty.product_reorder_rate, loyalty.PRODUCT_REORDER_RATE_SQL),
     (demand.hourly_department_mix, demand.HOURLY_DEPARTMENT_MIX_SQL),
     (loyalty.order_gap_distribution, loyalty.ORDER_GAP_DISTRIBUTION_SQL),
+    (loyalty.department_reorder_rate, loyalty.DEPARTMENT_REORDER_RATE_SQL),
 ])
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_matches_reference_sql(spark, data_root, query, sql, folder):

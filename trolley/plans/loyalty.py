@@ -9,6 +9,8 @@
   user's previous order (first orders, which have no gap, as their own
   row), with each value's share of all prior orders: the weekly and
   monthly rhythm of repurchase (30 means 30 or more).
+* ``department_reorder_rate``: per department, prior lines, reordered lines
+  and the reorder rate: which departments customers come back for.
 * ``product_reorder_rate``: one row per product bought in a prior order,
   with its lines, distinct buyers, reordered lines and reorder rate, ranked
   by that rate with ties sharing a rank, so products can be ranked by
@@ -93,6 +95,27 @@ def order_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_gap_distribution_of(load_shop(spark, data_dir))
 
 
+def department_reorder_rate_of(shop: Shop) -> DataFrame:
+    """Per department: lines of prior orders, reordered lines (flag 1) and
+    their share. Lines of unknown products, or products without a known
+    department, fall under a NULL department; no line is lost."""
+    prior = shop.orders_in("prior").select("order_id")
+    lines = shop.prior_lines.select("order_id", "product_id", "reordered").join(
+        prior, "order_id", "left_semi")
+    departments = shop.departments.select("department_id", "department")
+    named = (lines.join(shop.products.select("product_id", "department_id"), "product_id", "left")
+             .join(departments, "department_id", "left"))
+    return (named.groupBy("department")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count_if(F.col("reordered") == 1).alias("n_reordered"))
+            .withColumn("reorder_rate", F.col("n_reordered") / F.col("n_lines")))
+
+
+def department_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each department's prior lines that are reorders."""
+    return department_reorder_rate_of(load_shop(spark, data_dir))
+
+
 def product_reorder_rate_of(shop: Shop) -> DataFrame:
     """Per product bought in a prior order: lines, distinct buyers, reordered
     lines (flag 1), the reorder rate over all its lines, and its rank by that
@@ -161,3 +184,14 @@ SELECT days_since_prior_order, count(*) AS n_orders,
        100.0 * count(*) / (SELECT count(*) FROM po) AS pct_orders
 FROM po GROUP BY days_since_prior_order
 """
+
+DEPARTMENT_REORDER_RATE_SQL = f"""
+WITH {CLEAN_CTES},
+pl AS (SELECT l.product_id, l.reordered FROM prior_lines l
+       WHERE l.order_id IN (SELECT order_id FROM orders_c WHERE eval_set = 'prior'))
+SELECT d.department, count(*) AS n_lines, count(*) FILTER (WHERE pl.reordered = 1) AS n_reordered,
+       count(*) FILTER (WHERE pl.reordered = 1) / count(*) AS reorder_rate
+FROM pl LEFT JOIN products p ON pl.product_id = p.product_id
+     LEFT JOIN departments d ON p.department_id = d.department_id
+GROUP BY d.department
+"""
