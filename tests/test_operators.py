@@ -144,6 +144,8 @@ def test_range_split_quantiles_match_numpy_per_group(spark):
                 [rng.randint(0, 10), rng.randint(0, 10 ** 6)])
             rows.append((g, v))
     rows.append((9, 42))
+    # a group whose key is NULL keeps its own quantiles
+    rows += [(None, 7), (None, 9), (None, 9), (None, 30)]
     df = spark.createDataFrame(rows, "g int, x long")
     qs = {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.9, "e": 1.0}
     for n_buckets in (2, 5, 256):

@@ -42,9 +42,10 @@ def quantiles_from_histogram(hist: DataFrame, value: str, qs: dict[str, float],
     The cut points only decide the ranges; the result is exact.
     """
     group = list(group or [])
-    keys = group or ["_g"]
-    if not group:
-        hist = hist.withColumn("_g", F.lit(0))
+    # one struct key stands for the group columns: a struct is never NULL, so
+    # a group whose values are NULL still matches itself in the joins below
+    keys = ["_g"]
+    hist = hist.withColumn("_g", F.struct(*group) if group else F.lit(0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     key = F.col(value).cast("double")
     cuts = hist.groupBy(*keys).agg(
@@ -85,7 +86,7 @@ def quantiles_from_histogram(hist: DataFrame, value: str, qs: dict[str, float],
         # one row even without values, as an aggregate over nothing gives
         picked = (hist.sparkSession.range(1).select(F.lit(0).alias("_g"))
                   .join(picked, "_g", "left"))
-    out = [F.col(g) for g in group]
+    out = [F.col(f"_g.{g}").alias(g) for g in group]
     for name in qs:
         lo_v = F.col(f"_{name}_lo").cast("double")
         hi_v = F.col(f"_{name}_hi").cast("double")
