@@ -103,6 +103,12 @@ def test_hourly_department_mix(spark, shop_dir):
                    ("Sunday", 10, "dairy"): (1, 50.0), ("Sunday", 10, "produce"): (1, 50.0)}
 
 
+def test_basket_size_by_hour(spark, shop_dir):
+    rows = demand.basket_size_by_hour(spark, shop_dir).collect()
+    got = {(r.weekday, r.hour): (r.n_orders, r.mean_size, r.q1, r.median, r.q3) for r in rows}
+    assert got == {("Sunday", 14): (1, 3.0, 3.0, 3.0, 3.0), ("Sunday", 10): (1, 2.0, 2.0, 2.0, 2.0)}
+
+
 TABLES = ["departments", "aisles", "products", "shop_orders", "order_lines_prior",
           "order_lines_train", "basket_text"]
 
@@ -118,6 +124,7 @@ def _rows(rows):
     (demand.hourly_department_mix, demand.HOURLY_DEPARTMENT_MIX_SQL),
     (loyalty.order_gap_distribution, loyalty.ORDER_GAP_DISTRIBUTION_SQL),
     (loyalty.department_reorder_rate, loyalty.DEPARTMENT_REORDER_RATE_SQL),
+    (demand.basket_size_by_hour, demand.BASKET_SIZE_BY_HOUR_SQL),
 ])
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_matches_reference_sql(spark, data_root, query, sql, folder):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from trolley.functions.calendar import day_rank, weekday_name
 from trolley.operators.grouping import cross_table, share_of_group
+from trolley.operators.quantiles import histogram, quantiles_from_histogram
 from trolley.operators.ranking import bottom_n_with_ties, top_n_with_ties
 from trolley.plans.cleaning_sql import CLEAN_CTES, DAY_RANK_SQL, WEEKDAY_SQL
 from trolley.sources.shop import Shop, enriched_target_lines, load_shop, target_lines
@@ -123,6 +124,29 @@ def hourly_department_mix_of(lines: DataFrame) -> DataFrame:
     return share_of_group(counts, "n_lines", ["weekday", "hour"], "pct_lines")
 
 
+def basket_size_by_hour_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per weekday and hour: target orders with lines, and the mean and
+    quartiles (linear interpolation) of their basket sizes.
+
+    Sizes are one grouped count per order; the quartiles come from a
+    histogram of sizes per weekday and hour, so no task holds the orders of
+    a busy hour. A NULL weekday or hour forms its own group.
+    """
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
+    placed = (sizes.join(orders.select("order_id", "order_dow", "order_hour_of_day"), "order_id")
+              .select(weekday_name("order_dow").alias("weekday"),
+                      F.col("order_hour_of_day").alias("hour"), "size"))
+    stats = placed.groupBy("weekday", "hour").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.avg("size").alias("mean_size"))
+    quartiles = quantiles_from_histogram(
+        histogram(placed, "size", ["weekday", "hour"]), "size",
+        {"q1": 0.25, "median": 0.5, "q3": 0.75}, group=["weekday", "hour"])
+    # a struct key matches a NULL weekday or hour with itself
+    key = F.struct("weekday", "hour").alias("_k")
+    return (stats.select(key, "*").join(quartiles.select(key, "q1", "median", "q3"), "_k", "left")
+            .select("weekday", "hour", "n_orders", "mean_size", "q1", "median", "q3"))
+
+
 def weekday_name_check_of(lines: DataFrame) -> DataFrame:
     """Weekday code against derived weekday name, zero cells included."""
     named = _with_weekday(lines).select("order_dow", "weekday")
@@ -212,6 +236,12 @@ def hourly_department_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_department_mix_of(lines)
 
 
+def basket_size_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do busy hours bring bigger baskets? Basket sizes of target orders by weekday and hour."""
+    shop = load_shop(spark, data_dir)
+    return basket_size_by_hour_of(shop.orders_in("train"), shop.train_lines)
+
+
 def weekday_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekday_name_check_of(target_lines(load_shop(spark, data_dir)))
 
@@ -385,3 +415,14 @@ c AS (SELECT {WEEKDAY_SQL} AS weekday, t.order_hour_of_day AS hour, d.department
 SELECT weekday, hour, department, n_lines,
        100.0 * n_lines / sum(n_lines) OVER (PARTITION BY weekday, hour) AS pct_lines FROM c
 """
+
+BASKET_SIZE_BY_HOUR_SQL = f"""
+WITH {CLEAN_CTES},
+s AS (SELECT order_id, count(*) AS size FROM train_lines GROUP BY order_id),
+po AS (SELECT {WEEKDAY_SQL} AS weekday, o.order_hour_of_day AS hour, s.size
+       FROM s JOIN train_orders o ON s.order_id = o.order_id)
+SELECT weekday, hour, count(*) AS n_orders, avg(size) AS mean_size,
+       quantile_cont(size, 0.25) AS q1, quantile_cont(size, 0.5) AS median,
+       quantile_cont(size, 0.75) AS q3
+FROM po GROUP BY ALL
+"""
