@@ -80,14 +80,14 @@ def order_gap_distribution_of(shop: Shop) -> DataFrame:
     and their percentage of all prior orders.
 
     One grouped count with map-side partial aggregation; the total is a
-    scalar subquery, so no window spans the whole table.
+    scalar subquery over the grouped counts, so no window spans the table.
     """
     orders = shop.orders_in("prior").select("days_since_prior_order")
-    total = orders.agg(F.count(F.lit(1)).alias("_n")).scalar()
-    return (orders.groupBy("days_since_prior_order")
-            .agg(F.count(F.lit(1)).alias("n_orders"))
-            .select("days_since_prior_order", "n_orders",
-                    (F.lit(100.0) * F.col("n_orders") / total).alias("pct_orders")))
+    counts = orders.groupBy("days_since_prior_order").agg(F.count(F.lit(1)).alias("n_orders"))
+    # the total sums the small grouped table, whose shuffle the subquery shares
+    total = counts.agg(F.sum("n_orders").alias("_n")).scalar()
+    return counts.select("days_since_prior_order", "n_orders",
+                         (F.lit(100.0) * F.col("n_orders") / total).alias("pct_orders"))
 
 
 def order_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
