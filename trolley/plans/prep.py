@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from trolley.plans.cleaning_sql import CLEAN_CTES
 from trolley.session import job_dir
 from trolley.sources.schemas import SHOP_TABLES
-from trolley.sources.shop import (Shop, clean_orders, dedupe, load_shop, normalised_eval_set,
-                                  read_table)
+from trolley.sources.shop import Shop, clean_orders, dedupe, load_shop, read_table
 from trolley.sources.tables import RunFolder
 
 
