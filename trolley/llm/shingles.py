@@ -76,11 +76,15 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a chunk and, per text, where its words begin (with the end last)."""
+def find_words(data: np.ndarray, offsets: np.ndarray,
+               word_byte: np.ndarray = _WORD_BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of a chunk and the bytes where they start and end.
+
+    ``word_byte`` says for each byte whether it belongs to words.
+    """
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    is_word = _WORD_BYTE[data]
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    is_word = word_byte[data]
     first = is_word.copy()
     first[1:] &= ~is_word[:-1]
     edges = offsets[offsets < len(data)]
@@ -93,21 +97,21 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     power, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[data] * power[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts, ends
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, salt: int) -> np.ndarray:
     """A 64-bit hash of each span of an integer array."""
     power, inverse = _power_tables(len(values) + 1)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(mix(values + _U(salt << 40)) * power[:len(values)], out=sums[1:])
+    np.cumsum(mix(values.astype(np.uint64) + _U(salt << 40)) * power[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text of a chunk, sorted within a text, and their offsets."""
-    words, bounds = word_hashes(data, offsets)
+    words, starts, _ = find_words(data, offsets)
+    bounds = np.searchsorted(starts, offsets)
     counts = np.diff(bounds)
     if not len(words):
         return words, np.zeros(len(offsets), np.int64)
