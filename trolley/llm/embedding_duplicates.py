@@ -107,7 +107,9 @@ def block_links(ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray, side:
     a, b = np.nonzero(np.triu(near, 1) if left is right else near)
     if not len(a):
         return counts, labels
+    # the smaller id first, so that every bucket agrees on which meeting is the first
     a, b = left[a], right[b]
+    a, b = np.where(ids[a] < ids[b], a, b), np.where(ids[a] < ids[b], b, a)
     keys = bucket_keys(vectors)
     for k in range(0, len(a), 1 << 16):
         x, y = a[k:k + (1 << 16)], b[k:k + (1 << 16)]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trolley.llm.shingles import find_words, mix, text_chunks
+from trolley.llm.shingles import find_words, text_chunks
 from trolley.sources.tables import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -109,12 +109,15 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 entities.append(f"{span['kind']}:{text[a:b].lower()}")
                 before = re.findall(r"\S+", text[max(0, a - 160):a].rpartition("\n")[2])[-REACH:]
                 after = re.findall(r"\S+", text[b:b + 160].partition("\n")[0])[:REACH]
-                around.append(" ".join([*before, *after]))
+                # words with digits or an @ are no names but data themselves
+                around.append(" ".join(w for w in (*before, *after) if not re.search(r"[\d@]", w)))
                 owner.append(k)
         near = [[] for _ in spans]
         for row, _, _, hashes, _, _, rows in _terms(pa.array(around, pa.string())) if around else ():
-            padded = np.concatenate([[_U(0)], hashes, [_U(0)]])
-            context = mix(padded[:-2] * _U(3) + padded[2:])
+            context = np.zeros(len(hashes), np.uint64)
+            same = rows[1:] == rows[:-1]
+            context[1:][same] = hashes[:-1][same] * _U(3)
+            context[:-1][same] += hashes[1:][same]
             for term, place, at in zip(hashes.view(np.int64).tolist(), context.view(np.int64).tolist(), rows.tolist()):
                 near[owner[row + at]].append({"entity": entities[row + at], "term": term, "context": place})
         yield pa.RecordBatch.from_arrays(
