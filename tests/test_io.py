@@ -80,7 +80,7 @@ def test_snapshot_restore_and_refusal(spark, scratch):
     first = spark.createDataFrame([(1, None), (2, 0.1 + 0.2)], "k long, v double")
     save_snapshot(spark, root, {"t": first})
     # a later save that stops before publishing its marker stays invisible
-    unfinished = RunFolder.open(spark, root, resume=False)
+    unfinished = RunFolder.open(spark, root)
     unfinished.table("t", lambda: spark.createDataFrame([(9, 9.0)], "k long, v double"))
     restored = restore_table(spark, root, "t")
     assert sorted(restored.collect(), key=lambda r: r.k) == sorted(first.collect(),

@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One token: a double-quoted run (doubled quotes inside) or a run of non-spaces.
-TOKEN_PATTERN = r'"(?:[^"]|"")*"|[^ ]+'
+# Possessive repeats keep the matcher's stack flat however long an item is.
+TOKEN_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"|[^ ]++'
 
 
 def _unquote(token: Column) -> Column:

@@ -39,7 +39,9 @@ def quantiles_from_histogram(hist: DataFrame, value: str, qs: dict[str, float],
     3. only the ranges holding a wanted order statistic (two per quantile)
        are windowed, each about 1/``n_buckets`` of the group's values.
 
-    The cut points only decide the ranges; the result is exact.
+    The cut points only decide the ranges; the result is exact. They are
+    broadcast: ``n_buckets`` numbers for each group, and groups are the few
+    rows of a report, such as columns or hours.
     """
     group = list(group or [])
     # one struct key stands for the group columns: a struct is never NULL, so
@@ -50,7 +52,7 @@ def quantiles_from_histogram(hist: DataFrame, value: str, qs: dict[str, float],
     key = F.col(value).cast("double")
     cuts = hist.groupBy(*keys).agg(
         F.percentile_approx(key, probs, 10 * n_buckets).alias("_cuts"))
-    ranged = (hist.join(cuts, keys)
+    ranged = (hist.join(F.broadcast(cuts), keys)
               .withColumn("_range", F.size(F.filter("_cuts", lambda c: c < key)))
               .drop("_cuts"))
     totals = ranged.groupBy(*keys, "_range").agg(F.sum("_count").alias("_in_range"))
@@ -72,7 +74,7 @@ def quantiles_from_histogram(hist: DataFrame, value: str, qs: dict[str, float],
     wanted = offsets.filter(holds).select(*keys, "_range", "_before", "_n")
     inside = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(
         Window.unboundedPreceding, 0)
-    cum = (ranged.join(wanted, [*keys, "_range"])
+    cum = (ranged.join(F.broadcast(wanted), [*keys, "_range"])
            .withColumn("_cum", F.col("_before") + F.sum("_count").over(inside)))
     aggs = []
     for name, q in qs.items():

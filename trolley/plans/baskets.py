@@ -48,8 +48,7 @@ def write_basket_file(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     text = read_table(spark, data_dir, "basket_text")
     lines = text.select("basket_no", basket_line(basket_items("line", trim=True)).alias("line"))
-    run = RunFolder.open(spark, out_dir or job_dir(spark, "write_basket_file", data_dir),
-                         resume=False)
+    run = RunFolder.open(spark, out_dir or job_dir(spark, "write_basket_file", data_dir))
     write_attempt(lines.orderBy("basket_no").select("line"), run.table_dir("baskets"), fmt="text")
     run.commit()
     return lines
@@ -160,8 +159,7 @@ def association_rules(spark: SparkSession, data_dir: str, s: float = MIN_SUPPORT
     several passes (row count, item counts, conditional trees), and each
     pass then re-reads that table instead of re-parsing the text.
     """
-    run = RunFolder.open(spark, out_dir or job_dir(spark, "association_rules", data_dir),
-                         resume=False)
+    run = RunFolder.open(spark, out_dir or job_dir(spark, "association_rules", data_dir))
     baskets = run.table("baskets", lambda: parsed_baskets(spark, data_dir).select("items"))
     rules = _written_rules(run, baskets, s, c)
     run.commit()
@@ -207,8 +205,7 @@ def order_product_rules(spark: SparkSession, data_dir: str, s: float = MIN_SUPPO
     are written once and FP-Growth's passes read that table back rather than
     rebuilding the baskets for each pass.
     """
-    run = RunFolder.open(spark, out_dir or job_dir(spark, "order_product_rules", data_dir),
-                         resume=False)
+    run = RunFolder.open(spark, out_dir or job_dir(spark, "order_product_rules", data_dir))
     baskets = run.table("baskets", lambda: baskets_from_orders_of(
         load_shop(spark, data_dir)).select("items"))
     rules = _written_rules(run, baskets, s, c)

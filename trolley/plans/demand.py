@@ -269,9 +269,8 @@ def build_demand_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     The cleaned train orders and enriched train lines are written once and
     every report reads them back, so the raw inputs are scanned, deduplicated
     and joined a single time. Each run writes a new run folder and publishes
-    it last, so a rerun replaces the earlier reports as a whole; a stopped run
-    is resumed and keeps the tables it finished. Returns one row per report
-    with the number of rows it wrote.
+    it last, so a rerun replaces the earlier reports as a whole. Returns one
+    row per report with the number of rows it wrote.
     """
     from trolley.session import job_dir
     run = RunFolder.open(spark, out_dir or job_dir(spark, "build_demand_reports", data_dir))

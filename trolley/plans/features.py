@@ -97,6 +97,13 @@ def target_products_of(shop: Shop, targets: DataFrame) -> DataFrame:
             .select("user_id", "product_id").distinct())
 
 
+def purchase_counts_of(shop: Shop) -> DataFrame:
+    """History orders in which each labelled user bought each product."""
+    owners = labelled_prior_orders(shop).select("order_id", "user_id")
+    return (shop.prior_lines.join(owners, "order_id").groupBy("user_id", "product_id")
+            .agg(F.count(F.lit(1)).alias("n_orders")))
+
+
 class FeatureInputs:
     """The shared intermediate tables of the feature pipeline.
 
@@ -147,8 +154,15 @@ class FeatureInputs:
                 .withColumn("recency", F.col("last_day") - F.col("first_day"))
                 .withColumn("recency_last", F.col("last_day") - F.col("latest_day")))
 
+    @cached_property
+    def counts(self) -> DataFrame:
+        """Purchases per pair; needs no timeline unless the pair statistics exist already."""
+        if "pairs" in self.__dict__:
+            return self.pairs.select("user_id", "product_id", "n_orders")
+        return materialize(purchase_counts_of(self.shop), "purchase_counts")
+
     def labels(self) -> DataFrame:
-        return (self.pairs.select("user_id", "product_id", "n_orders")
+        return (self.counts
                 .join(self.chosen, ["user_id", "product_id"], "left")
                 .select("user_id", "product_id", "n_orders",
                         F.coalesce("_hit", F.lit(0)).alias("selected")))
@@ -179,15 +193,20 @@ def _inputs(spark: SparkSession, data_dir: str) -> FeatureInputs:
 
 def purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """History orders in which each labelled user bought each product."""
-    shop = load_shop(spark, data_dir)
-    history = shop.prior_lines.join(labelled_prior_orders(shop).select("order_id", "user_id"),
-                                    "order_id")
-    return history.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("n_orders"))
+    return purchase_counts_of(load_shop(spark, data_dir))
+
 
+def order_timeline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Days from each labelled user's first order to each of their prior orders.
 
-def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from each labelled user's first order to each of their prior orders."""
-    return timeline_of(load_shop(spark, data_dir))
+    Also writes ``cart_start_report``: the prior orders without a line at cart
+    position 1, or with two.
+    """
+    shop = load_shop(spark, data_dir)
+    run = RunFolder.open(spark, out_dir or job_dir(spark, "order_timeline", data_dir))
+    run.table("cart_start_report", lambda: cart_start_report(shop))
+    run.commit()
+    return timeline_of(shop)
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,8 +243,12 @@ def reorder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inputs(spark, data_dir).labels()
 
 
-def reorder_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _inputs(spark, data_dir).features()
+def reorder_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The model input, written as table ``features`` for the model runs and read back."""
+    run = RunFolder.open(spark, out_dir or job_dir(spark, "reorder_features", data_dir))
+    features = run.table("features", lambda: _inputs(spark, data_dir).features())
+    run.commit()
+    return features
 
 
 def product_interactions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -253,9 +276,8 @@ def build_reorder_features_run(spark: SparkSession, data_dir: str,
 
     Writes the cart-position report, then labelled_history, order_timeline,
     product_periodicity, reorder_labels and reorder_features, each built
-    from the tables written before it. A rerun after a stop resumes the
-    unfinished run and keeps every table already written. Returns the row
-    count of each of the five tables.
+    from the tables written before it. Returns the row count of each of the
+    five tables.
     """
     shop = load_shop(spark, data_dir)
     run = RunFolder.open(spark, out_dir or job_dir(spark, "build_reorder_features_run", data_dir))

@@ -96,19 +96,19 @@ def _fit_row(spark: SparkSession, fit: LogisticFit, names: list[str]) -> DataFra
 def fit_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic fit of the reorder label on the purchase count, all labelled pairs."""
     labels = FeatureInputs.build(load_shop(spark, data_dir)).labels()
-    return _fit_row(spark, fit_logistic(labels, "selected", COUNT_FEATURES), ["slope"])
+    return _fit_row(spark, fit_logistic(labels, "selected", COUNT_FEATURES).converged(), ["slope"])
 
 
 def fit_periodicity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic fit of the label on attractiveness and count, complete feature rows."""
     features = FeatureInputs.build(load_shop(spark, data_dir)).features()
-    fit = fit_logistic(features, "selected", PERIODICITY_FEATURES)
+    fit = fit_logistic(features, "selected", PERIODICITY_FEATURES).converged()
     return _fit_row(spark, fit, ["b_attractiveness", "b_n_orders"])
 
 
 def _scored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = FeatureInputs.build(load_shop(spark, data_dir)).labels()
-    fit = fit_logistic(labels, "selected", COUNT_FEATURES)
+    fit = fit_logistic(labels, "selected", COUNT_FEATURES).converged()
     return labels.withColumn("probability", fit.probability())
 
 
@@ -167,8 +167,7 @@ def learning_curve(spark: SparkSession, data_dir: str, table: str, features: lis
     hash, fits, and evaluates with one aggregate over the holdout.
     """
     shop = load_shop(spark, data_dir)
-    run = RunFolder.open(spark, out_dir or job_dir(spark, f"learning_curve_{table}", data_dir),
-                         resume=False)
+    run = RunFolder.open(spark, out_dir or job_dir(spark, f"learning_curve_{table}", data_dir))
     inputs = FeatureInputs.build(shop)
     users = run.table("split", lambda: split_keys(
         shop.orders_in("train").select("user_id").distinct(), "user_id", 0.95, seed))
@@ -219,8 +218,7 @@ def holdout_reorder_predictions(spark: SparkSession, data_dir: str, threshold: f
     Writes the predictions and saves the fitted model.
     """
     shop = load_shop(spark, data_dir)
-    run = RunFolder.open(spark, out_dir or job_dir(spark, "holdout_reorder_predictions", data_dir),
-                         resume=False)
+    run = RunFolder.open(spark, out_dir or job_dir(spark, "holdout_reorder_predictions", data_dir))
     users = run.table("split", lambda: split_keys(
         shop.orders_in("train").select("user_id").distinct(), "user_id", 0.95, seed))
     features = FeatureInputs.build(shop).features()

@@ -116,9 +116,10 @@ def split_eval_sets(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     shop = load_shop(spark, data_dir)
     run = RunFolder.open(spark, out_dir or job_dir(spark, "split_eval_sets", data_dir))
-    orders = run.table("orders", lambda: shop.orders, partition_by=["eval_set"])
+    run.table("orders", lambda: shop.orders, partition_by=["eval_set"])
     run.commit()
-    return (orders.groupBy("eval_set")
+    # a partition folder can't tell an empty eval_set from a missing one
+    return (shop.orders.groupBy("eval_set")
             .agg(F.count_distinct("order_id").alias("n_orders"),
                  F.count_distinct("user_id").alias("n_users")))
 
@@ -209,8 +210,7 @@ def export_user_history(spark: SparkSession, data_dir: str, user_ids: list[int]
     history = (orders.join(shop.prior_lines, "order_id", "left")
                .select("user_id", "order_id", "order_number", "days_since_prior_order",
                        "product_id", "add_to_cart_order", "reordered"))
-    run = RunFolder.open(spark, out_dir or job_dir(spark, "export_user_history", data_dir),
-                         resume=False)
+    run = RunFolder.open(spark, out_dir or job_dir(spark, "export_user_history", data_dir))
     path = write_csv(history, run.table_dir("user_history"))
     run.commit()
     return read_csv(spark, path, history.schema)
@@ -258,8 +258,7 @@ def export_table_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write the products table as headed CSV and return it read back with its schema."""
     from trolley.sources.csv_io import read_csv, write_csv
     products = read_table(spark, data_dir, "products")
-    run = RunFolder.open(spark, out_dir or job_dir(spark, "export_table_csv", data_dir),
-                         resume=False)
+    run = RunFolder.open(spark, out_dir or job_dir(spark, "export_table_csv", data_dir))
     path = write_csv(products, run.table_dir("products"))
     run.commit()
     return read_csv(spark, path, products.schema)

@@ -86,7 +86,7 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable output folder for ``job`` run over ``data_dir``.
 
     Reruns over the same input land in the same folder, which lets jobs
-    replace earlier outputs and resume from tables already written.
+    replace earlier outputs.
     """
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()
                           if "://" not in data_dir else data_dir.encode()).hexdigest()[:12]

@@ -27,7 +27,7 @@ class IncompleteSnapshot(RuntimeError):
 
 def save_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> list[dict]:
     """Write ``tables`` as a new snapshot under ``root``; return its manifest entries."""
-    run = RunFolder.open(spark, root, resume=True)
+    run = RunFolder.open(spark, root)
     manifest = []
     for name, df in tables.items():
         written = run.table(name, lambda df=df: df)

@@ -8,8 +8,8 @@ Jobs never delete or overwrite earlier output. Each run writes into a fresh
 run folder; each table write goes to a fresh attempt folder; a small marker
 file, published last, declares a run complete. Readers pick the newest
 complete run, so a stop at any point leaves the previous result readable and
-never a mix. A rerun after a stop resumes the unfinished run and reuses the
-tables it had already written.
+never a mix. A rerun after a stop starts anew, and jobs that run at the same
+time write runs of their own.
 
 File-system calls go through Hadoop's ``FileSystem`` of the session, so the
 same code works on local disk, HDFS and object stores.
@@ -124,13 +124,12 @@ class RunFolder:
         self.path = f"{self.root}/{RUNS}/{run_id}"
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, resume: bool = True) -> "RunFolder":
-        """Resume the newest unfinished run under ``root`` or start a new one."""
-        runs = list_dir(spark, f"{root.rstrip('/')}/{RUNS}")
-        if resume and runs:
-            newest = runs[-1]
-            if not exists(spark, f"{root.rstrip('/')}/{RUNS}/{newest}/{COMMIT_MARKER}"):
-                return cls(spark, root, newest)
+    def open(cls, spark: SparkSession, root: str) -> "RunFolder":
+        """Start a new run under ``root``.
+
+        Runs never continue one that stopped: its tables may come from other
+        inputs or parameters, or another job may still be writing them.
+        """
         return cls(spark, root, _stamp())
 
     def table_dir(self, name: str) -> str:

@@ -49,8 +49,9 @@ def upsert_orders_table(spark: SparkSession, data_dir: str, state_dir: str | Non
 def purchase_count_updates(lines: DataFrame, prior_orders: DataFrame) -> DataFrame:
     """Streaming plan: per (user, product), distinct prior orders holding it and
     the first and last order number, over distinct lines of prior orders."""
-    distinct = lines.dropDuplicates(["order_id", "product_id"])
-    placed = distinct.join(prior_orders.select("order_id", "user_id", "order_number"), "order_id")
+    # joined before repeats are dropped, so that a line which came before its order counts when replayed
+    placed = (lines.join(prior_orders.select("order_id", "user_id", "order_number"), "order_id")
+              .dropDuplicates(["order_id", "product_id"]))
     return placed.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.min("order_number").alias("first_order_number"),
