@@ -28,6 +28,8 @@ MIN_COSINE = 0.9
 TABLES = 16
 PROBES = 3
 BLOCK = 2048
+#: So many near pairs are worked on at once.
+PAIRS = 1 << 20
 SEED = 11
 
 
@@ -83,81 +85,103 @@ def _assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                           pa.array(keys.reshape(-1)))], names=["id", "buckets"])
 
 
-def _first_meeting(a: np.ndarray, b: np.ndarray, bucket: int) -> np.ndarray:
-    """Whether ``bucket`` is the first one that the vectors of each pair share."""
+def _first_meeting(a: np.ndarray, b: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Whether each pair's bucket is the first one that its vectors share."""
     same = np.zeros((len(a), TABLES * PROBES), dtype=bool)
     for probe in range(PROBES):
         same.reshape(len(a), TABLES, PROBES)[:] |= a == np.roll(b, probe, axis=2)
-    return a.reshape(len(a), -1)[np.arange(len(a)), same.argmax(axis=1)] == np.uint64(bucket)
+    return a.reshape(len(a), -1)[np.arange(len(a)), same.argmax(axis=1)] == buckets
 
 
-def block_links(ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray, side: np.ndarray, bucket: int,
-                min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per vector, the weight of its links that first meet in this bucket, and the smallest id it reaches.
+def near_pairs(vectors: np.ndarray, side: np.ndarray, crossed: np.ndarray, bounds: np.ndarray,
+               min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of near vectors within each run of rows that ``bounds`` cut out.
 
-    ``side`` tells two blocks apart, which are compared with each other only;
-    if all are on one side, all are compared.
+    A ``crossed`` run holds two blocks, told apart by ``side``, which are
+    compared with each other only. At most about ``PAIRS`` pairs come at once,
+    unless one run has more.
     """
+    found, size = [], 0
+    for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        if end - begin < 2:
+            continue
+        if crossed[begin]:
+            left, right = begin + np.flatnonzero(~side[begin:end]), begin + np.flatnonzero(side[begin:end])
+            a, b = np.nonzero(vectors[left] @ vectors[right].T >= min_cosine)
+            a, b = left[a], right[b]
+        else:
+            own = vectors[begin:end]
+            a, b = np.nonzero(own @ own.T >= min_cosine)
+            a, b = a[a < b] + begin, b[a < b] + begin
+        if len(a):
+            found.append((a, b))
+            size += len(a)
+        if size >= PAIRS:
+            yield tuple(map(np.concatenate, zip(*found)))
+            found, size = [], 0
+    if found:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
+def bucket_links(ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray, buckets: np.ndarray,
+                 pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the weight of its links that first meet in its bucket, and the smallest id it reaches there."""
     counts, labels = np.zeros(len(ids), np.int64), ids.copy()
-    if side.all() or not side.any():
-        left = right = np.arange(len(ids))
-    else:
-        left, right = np.flatnonzero(~side), np.flatnonzero(side)
-    near = vectors[left] @ vectors[right].T >= min_cosine
-    a, b = np.nonzero(np.triu(near, 1) if left is right else near)
-    if not len(a):
-        return counts, labels
-    # the smaller id first, so that every bucket agrees on which meeting is the first
-    a, b = left[a], right[b]
-    a, b = np.where(ids[a] < ids[b], a, b), np.where(ids[a] < ids[b], b, a)
-    keys = bucket_keys(vectors)
-    for k in range(0, len(a), 1 << 16):
-        x, y = a[k:k + (1 << 16)], b[k:k + (1 << 16)]
-        first = _first_meeting(keys[x], keys[y], bucket)
-        np.add.at(counts, x[first], weights[y[first]])
-        np.add.at(counts, y[first], weights[x[first]])
-    while True:
-        before = labels.copy()
-        np.minimum.at(labels, a, labels[b])
-        np.minimum.at(labels, b, labels[a])
-        if np.array_equal(before, labels):
-            return counts, labels
+    for a, b in pairs:
+        # the smaller id first, so that every bucket agrees on which meeting is the first
+        a, b = np.where(ids[a] < ids[b], a, b), np.where(ids[a] < ids[b], b, a)
+        rows, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+        keys = bucket_keys(vectors[rows])
+        for k in range(0, len(a), 1 << 16):
+            x, y = a[k:k + (1 << 16)], b[k:k + (1 << 16)]
+            first = _first_meeting(keys[place[k:k + len(x)]], keys[place[len(a) + k:len(a) + k + len(x)]], buckets[x])
+            np.add.at(counts, x[first], weights[y[first]])
+            np.add.at(counts, y[first], weights[x[first]])
+        before = None
+        while before is None or not np.array_equal(before, labels):
+            before = labels.copy()
+            np.minimum.at(labels, a, labels[b])
+            np.minimum.at(labels, b, labels[a])
+    return counts, labels
+
+
+def _run_starts(rows: pa.Table) -> np.ndarray:
+    """Where the bucket or its pair of blocks changes."""
+    keys = [np.asarray(rows.column(name)) for name in ("bucket", "low", "high")]
+    return np.concatenate([[0], 1 + np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0))])
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of some thousand rows that end where a run of rows does; rows arrive sorted."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= 2 * BLOCK:
+            rows = pa.Table.from_batches(held)
+            last = int(_run_starts(rows)[-1])
+            if last:
+                yield rows.slice(0, last)
+            held, size = rows.slice(last).to_batches(), size - last
+    if size:
+        yield pa.Table.from_batches(held)
 
 
 def _compare(min_cosine: float):
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        """The rows of one bucket and pair of blocks at a time; rows arrive sorted by these."""
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            keys = [np.asarray(batch.column(k)) for k in range(3)]
-            new = np.ones(len(batch), dtype=bool)
-            new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
-            if held and len(batch):
-                new[0] = any(held[-1].column(k)[-1].as_py() != keys[k][0] for k in range(3))
-            cuts = [0, *np.flatnonzero(new).tolist(), len(batch)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if a < len(batch) and new[a] and held:
-                    yield pa.Table.from_batches(held)
-                    held = []
-                if b > a:
-                    held.append(batch.slice(a, b - a))
-        if held:
-            yield pa.Table.from_batches(held)
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in runs(batches):
-            bucket, low, high = (rows.column(k)[0].as_py() for k in range(3))
-            side = np.asarray(rows.column("block")) == high if low != high else np.zeros(len(rows), dtype=bool)
-            if len(rows) < 2 or low != high and (side.all() or not side.any()):
-                continue
-            ids = np.asarray(rows.column("id"))
-            counts, labels = block_links(ids, np.asarray(rows.column("weight")),
-                                         _unit_rows(rows.column("vector").combine_chunks()), side,
-                                         bucket & 0xFFFFFFFFFFFFFFFF, min_cosine)
-            linked = (counts > 0) | (labels != ids)
-            if linked.any():
-                yield pa.RecordBatch.from_arrays([pa.array(x[linked]) for x in (ids, counts, labels)],
-                                                 names=["id", "n", "reached"])
+        for table in _whole_runs(batches):
+            sizes = np.asarray(table.column("vector").combine_chunks().value_lengths())
+            for dimensions in np.unique(sizes):
+                rows = table.filter(pa.array(sizes == dimensions))
+                ids, weights, low, high, block = (np.asarray(rows.column(name))
+                                                  for name in ("id", "weight", "low", "high", "block"))
+                vectors = _unit_rows(rows.column("vector").combine_chunks())
+                pairs = near_pairs(vectors, block == high, low != high, np.append(_run_starts(rows), len(rows)), min_cosine)
+                counts, labels = bucket_links(ids, weights, vectors, np.asarray(rows.column("bucket")).view(np.uint64), pairs)
+                linked = (counts > 0) | (labels != ids)
+                if linked.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(x[linked]) for x in (ids, counts, labels)],
+                                                     names=["id", "n", "reached"])
     return compare
 
 
