@@ -78,24 +78,22 @@ def _read_lines(seed_words: int, sure_words: int):
     return read
 
 
-def extend_match(lines: list[int], at: int, first: list[int], first_at: int) -> tuple[int, int]:
-    """The run of lines around ``at`` that equals one around ``first_at``, as start and end."""
-    low, high = 0, 0
-    while at - low > 0 and first_at - low > 0 and lines[at - low - 1] == first[first_at - low - 1]:
-        low += 1
-    while at + high < len(lines) and first_at + high < len(first) and lines[at + high] == first[first_at + high]:
-        high += 1
-    return at - low, at + high
+def extend_matches(lines: np.ndarray, first: np.ndarray, distance: int, found: np.ndarray) -> np.ndarray:
+    """The lines around those ``found`` that equal, without a break, the lines of ``first`` ``distance`` further up."""
+    begin, end = max(0, distance), min(len(lines), len(first) + distance)
+    equal = lines[begin:end] == first[begin - distance:end - distance]
+    runs = np.cumsum(~equal)
+    return begin + np.flatnonzero(equal & np.isin(runs, runs[found - begin]))
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs = []
-        columns = [batch.column(name) for name in ("lines", "at", "first_lines", "first_at", "numbers")]
-        for k in range(len(batch)):
-            lines, at, first, first_at, numbers = (column[k].as_py() for column in columns)
-            a, b = extend_match(lines, at, first, first_at)
-            runs.append(numbers[a:b])
+        columns = [batch.column(name) for name in ("lines", "first_lines", "found", "numbers")]
+        distances = batch.column("distance").to_pylist()
+        for k, distance in enumerate(distances):
+            lines, first, found, numbers = (np.asarray(column[k].values) for column in columns)
+            runs.append(numbers[extend_matches(lines, first, distance, found)])
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("version"), pa.array(runs, pa.list_(pa.int32()))],
                                          names=["id", "version", "gone"])
 
@@ -124,17 +122,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     first = (seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .filter("first <> last").select("seed", "first"))
     repeats = (seeds.join(first, "seed").filter(place != F.col("first"))
-               # one match stands for all that lie equally far from their first places
+               # matches equally far from their first places are extended together
                .groupBy("id", "version", F.col("first.id").alias("first_id"), F.col("first.version").alias("first_version"),
                         (F.col("at") - F.col("first.at")).alias("distance"))
-               .agg(F.collect_set("at").alias("all_at")).withColumn("at", F.explode("all_at"))
-               .withColumn("first_at", F.col("at") - F.col("distance")))
+               .agg(F.collect_set("at").alias("found")))
     bodies = lines.select("id", "version", "lines", "numbers").dropDuplicates(["id", "version"])
     sources = bodies.select(F.col("id").alias("first_id"), F.col("version").alias("first_version"),
                             F.col("lines").alias("first_lines"))
-    matches = (repeats.select("id", "version", "first_id", "first_version", "at", "first_at")
-               .join(bodies, ["id", "version"]).join(sources, ["first_id", "first_version"])
-               .select("id", "version", "at", "first_at", "lines", "numbers", "first_lines"))
+    matches = (repeats.join(bodies, ["id", "version"]).join(sources, ["first_id", "first_version"])
+               .select("id", "version", "distance", "found", "lines", "numbers", "first_lines"))
     gone = (matches.mapInArrow(_extend, "id long, version long, gone array<int>")
             .select("id", "version", F.explode("gone").alias("line")).distinct()
             .groupBy("id", "version").agg(F.array_sort(F.collect_list("line")).alias("removed_lines"))
