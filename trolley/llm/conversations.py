@@ -56,14 +56,20 @@ def link_quotes(messages: DataFrame, scope: str, position: str, text_col: str =
     """
     added = ["reply_to", "thread_start", "depth"]
     kept = [c for c in messages.columns if c not in added]
-    parsed = messages.select(F.col(scope).alias("scope"), F.col(position).alias("at"), quote_levels(F.col(text_col)).alias("lines"))
     own_lines = F.filter("lines", lambda line: (line["level"] == 0) & ~line["content"].rlike(ATTRIBUTION))
-    own = F.array_join(F.transform(own_lines, lambda line: line["content"]), "\n")
     levels = F.array_distinct(F.transform("lines", lambda line: line["level"]))
     quotes = F.transform(F.filter(levels, lambda k: k > 0), lambda k: F.struct(
         k.alias("level"), passage_hash(_passage("lines", k)).alias("hash")))
-    parsed = materialize(parsed.filter("scope IS NOT NULL AND at IS NOT NULL")
-                         .select("scope", "at", passage_hash(own).alias("own"), quotes.alias("quotes")), "parsed_messages")
+    stripped = F.when(F.col("message")[text_col].isNotNull(), F.regexp_replace("own_text", r"\A\s+|\s+\z", ""))
+    # written with all columns, so that the messages are read and parsed once
+    written = materialize(
+        messages.select(F.col(scope).alias("scope"), F.col(position).alias("at"), quote_levels(F.col(text_col)).alias("lines"),
+                        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("message"))
+        .withColumn("own_text", F.array_join(F.transform(own_lines, lambda line: line["content"]), "\n"))
+        .select("scope", "at", passage_hash(F.col("own_text")).alias("own"), quotes.alias("quotes"),
+                F.struct(*[(stripped if c == text_col else F.col("message")[c]).alias(c) for c in kept]).alias("message")),
+        "parsed_messages")
+    parsed = written.filter("scope IS NOT NULL AND at IS NOT NULL")
     originals = (parsed.filter("own IS NOT NULL").groupBy("scope", F.col("own").alias("hash"))
                  .agg(F.min("at").alias("found")))
     answered = (parsed.select("scope", "at", F.inline("quotes")).filter("hash IS NOT NULL")
@@ -81,11 +87,8 @@ def link_quotes(messages: DataFrame, scope: str, position: str, text_col: str =
             "scope", "at", "reply_to", F.coalesce("higher", "top").alias("top"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "threads")
     linked = threads.toDF("_scope", "_at", "_reply_to", "_top", "_depth")
-    stripped = F.when(F.col(text_col).isNotNull(), F.regexp_replace(own, r"\A\s+|\s+\z", ""))
-    return (messages.join(linked, (F.col(scope) == F.col("_scope")) & (F.col(position) == F.col("_at")), "left")
-            .withColumn("lines", quote_levels(F.col(text_col)))
-            .select(*[stripped.alias(c) if c == text_col else F.col(f"`{c}`") for c in kept],
-                    F.col("_reply_to").alias("reply_to"),
-                    F.coalesce("_top", F.col(position)).alias("thread_start"),
+    return (written.join(linked, (F.col("scope") == F.col("_scope")) & (F.col("at") == F.col("_at")), "left")
+            .select(*[F.col("message")[c].alias(c) for c in kept], F.col("_reply_to").alias("reply_to"),
+                    F.coalesce("_top", "at").alias("thread_start"),
                     F.coalesce("_depth", F.lit(0).cast("long")).alias("depth"))
             .orderBy(scope, "thread_start", "depth", position))
