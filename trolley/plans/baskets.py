@@ -121,6 +121,13 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_support_of(parsed_baskets(spark, data_dir))
 
 
+def chosen_item_support(spark: SparkSession, data_dir: str, i: int = 1, j: int = 6) -> DataFrame:
+    """Support of the items at positions ``i``..``j`` of all items in code-point order."""
+    first = item_support(spark, data_dir).orderBy("item").limit(j)
+    numbered = first.withColumn("position", F.row_number().over(Window.orderBy("item")).cast("long"))
+    return numbered.filter(F.col("position") >= i).select("position", "item", "n_baskets", "support")
+
+
 def frequent_items(spark: SparkSession, data_dir: str, s: float = 0.10) -> DataFrame:
     baskets = parsed_baskets(spark, data_dir)
     n = baskets.agg(F.count(F.lit(1)).alias("_n")).scalar()
@@ -279,6 +286,12 @@ ITEM_SUPPORT_SQL = f"""WITH {_PARSED_CTE}
 SELECT item, n_baskets, support FROM support
 """
 
+CHOSEN_ITEM_SUPPORT_SQL = f"""WITH {_PARSED_CTE}
+SELECT position, item, n_baskets, support FROM (
+  SELECT *, row_number() OVER (ORDER BY item) AS position FROM support)
+WHERE position BETWEEN 1 AND 6
+"""
+
 FREQUENT_ITEMS_SQL = f"""WITH {_PARSED_CTE}
 SELECT item, support FROM support WHERE n_baskets >= 0.10 * (SELECT count(*) FROM baskets)
 """

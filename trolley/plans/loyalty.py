@@ -142,6 +142,29 @@ def product_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_reorder_rate_of(load_shop(spark, data_dir))
 
 
+def user_habit_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each user comes to order more or less often, and in bigger or smaller baskets.
+
+    Over a user's prior and target orders, ``gap_trend`` is the least-squares
+    slope of the days between orders and ``size_trend`` that of the basket size,
+    per order. First orders have no gap and orders without lines no size; they
+    are left out. With fewer than two orders to compare a slope is NULL.
+    """
+    shop = load_shop(spark, data_dir)
+    size = lambda lines, eval_set: lines.groupBy("order_id").agg(F.count_distinct("product_id").alias("size")).withColumn(
+        "eval_set", F.lit(eval_set))
+    sizes = size(shop.prior_lines, "prior").unionByName(size(shop.train_lines, "train"))
+    orders = (shop.orders.filter(F.col("eval_set").isin("prior", "train"))
+              .join(sizes, ["order_id", "eval_set"], "left"))
+    trends = orders.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.regr_slope("days_since_prior_order", "order_number").alias("gap_trend"),
+        F.regr_slope("size", "order_number").alias("size_trend"))
+    # a slope that is only rounding noise counts as none
+    flat = lambda c: F.when(F.abs(c) < 1e-9, 0.0).otherwise(F.col(c)).alias(c)
+    return trends.select("user_id", "n_orders", flat("gap_trend"), flat("size_trend"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the raw tables.
 # ---------------------------------------------------------------------------
@@ -195,3 +218,22 @@ FROM pl LEFT JOIN products p ON pl.product_id = p.product_id
      LEFT JOIN departments d ON p.department_id = d.department_id
 GROUP BY d.department
 """
+
+USER_HABIT_TRENDS_SQL = f"""
+WITH {CLEAN_CTES},
+sizes AS (SELECT order_id, 'prior' AS eval_set, count(DISTINCT product_id) AS size FROM prior_lines GROUP BY order_id
+          UNION ALL
+          SELECT order_id, 'train', count(DISTINCT product_id) FROM train_lines GROUP BY order_id),
+o AS (SELECT c.user_id, c.order_number, c.days_since_prior_order AS gap, s.size
+      FROM orders_c c LEFT JOIN sizes s ON c.order_id = s.order_id AND c.eval_set = s.eval_set
+      WHERE c.eval_set IN ('prior', 'train')),
+t AS (SELECT user_id, count(*) AS n_orders,
+             CASE WHEN count(DISTINCT order_number) FILTER (WHERE gap IS NOT NULL) > 1
+                  THEN regr_slope(gap, order_number) END AS gap_trend,
+             CASE WHEN count(DISTINCT order_number) FILTER (WHERE size IS NOT NULL) > 1
+                  THEN regr_slope(size, order_number) END AS size_trend
+      FROM o GROUP BY user_id)
+SELECT user_id, n_orders, CASE WHEN abs(gap_trend) < 1e-9 THEN 0 ELSE gap_trend END AS gap_trend,
+       CASE WHEN abs(size_trend) < 1e-9 THEN 0 ELSE size_trend END AS size_trend
+FROM t
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trolley.sources.schemas import COPY_KEYS, SHOP_TABLES
+from trolley.sources.snapshot import restore_table, snapshot_tables
 
 
 class SchemaMismatch(ValueError):
@@ -125,9 +126,27 @@ class Shop:
         return self.orders.filter(F.col("eval_set") == eval_set)
 
 
+class SavedShop(Shop):
+    """The shop tables of a snapshot: cleaned when they were saved, and used as they are."""
+
+    def _saved(name: str) -> cached_property:
+        return cached_property(lambda self: restore_table(self.spark, self.data_dir, name))
+
+    orders = _saved("shop_orders")
+    prior_lines = _saved("order_lines_prior")
+    train_lines = _saved("order_lines_train")
+    products = _saved("products")
+    aisles = _saved("aisles")
+    departments = _saved("departments")
+
+
 def load_shop(spark: SparkSession, data_dir: str) -> Shop:
-    """The cleaned order and catalog tables of ``data_dir`` (read on first use)."""
-    return Shop(spark, data_dir)
+    """The cleaned order and catalog tables of ``data_dir`` (read on first use).
+
+    ``data_dir`` holds either the raw tables or a snapshot of the prepared
+    ones, from which an analysis starts without cleaning again.
+    """
+    return SavedShop(spark, data_dir) if snapshot_tables(spark, data_dir) else Shop(spark, data_dir)
 
 
 def target_lines(shop: Shop) -> DataFrame:
