@@ -159,12 +159,14 @@ def _run_metrics(holdout: DataFrame, fit: LogisticFit, threshold: float) -> dict
 
 def learning_curve(spark: SparkSession, data_dir: str, table: str, features: list[str],
                    fractions: list[float], threshold: float, seed: int = SEED,
-                   out_dir: str | None = None) -> tuple[DataFrame, LogisticFit | None, RunFolder]:
+                   out_dir: str | None = None, save_model: bool = False) -> tuple[DataFrame, RunFolder]:
     """Fit on growing samples of fit users; score the same holdout pairs each run.
 
     The split, the pair table (``reorder_labels`` or ``reorder_features``)
     and the holdout pairs are written once; each run samples fit users by
-    hash, fits, and evaluates with one aggregate over the holdout.
+    hash, fits, and evaluates with one aggregate over the holdout. With
+    ``save_model`` the last fit's model is saved with the run's tables, before
+    the run counts as finished.
     """
     shop = load_shop(spark, data_dir)
     run = RunFolder.open(spark, out_dir or job_dir(spark, f"learning_curve_{table}", data_dir))
@@ -186,17 +188,19 @@ def learning_curve(spark: SparkSession, data_dir: str, table: str, features: lis
         rows.append((float(fraction), n_users, metrics["accuracy"], metrics["error"],
                      metrics["precision"], metrics["recall"], fit.status))
         last = fit
+    if save_model and last is not None and last.model is not None:
+        last.model.write().save(f"{run.path}/last_model")
     run.commit({"fractions": [r[0] for r in rows]})
     result = spark.createDataFrame(
         rows, "sample double, n_users bigint, accuracy double, error double, "
               "precision double, recall double, status string")
-    return result, last, run
+    return result, run
 
 
 def learning_curve_count(spark: SparkSession, data_dir: str,
                          fractions: list[float] | None = None) -> DataFrame:
-    result, _, _ = learning_curve(spark, data_dir, "labels", COUNT_FEATURES,
-                                  fractions or COUNT_FRACTIONS, 0.5)
+    result, _ = learning_curve(spark, data_dir, "labels", COUNT_FEATURES,
+                               fractions or COUNT_FRACTIONS, 0.5)
     return result
 
 
@@ -204,10 +208,8 @@ def learning_curve_periodicity(spark: SparkSession, data_dir: str,
                                fractions: list[float] | None = None) -> DataFrame:
     """As ``learning_curve_count`` with the periodicity model and threshold 0.9;
     the model of the last run is saved next to the run's tables."""
-    result, last, run = learning_curve(spark, data_dir, "features", PERIODICITY_FEATURES,
-                                       fractions or PERIODICITY_FRACTIONS, 0.9)
-    if last is not None and last.model is not None:
-        last.model.write().save(f"{run.path}/last_model")
+    result, _ = learning_curve(spark, data_dir, "features", PERIODICITY_FEATURES,
+                               fractions or PERIODICITY_FRACTIONS, 0.9, save_model=True)
     return result
 
 
