@@ -19,6 +19,8 @@ from trolley.sources.tables import materialize
 
 #: Texts that resemble no language more than this are rejected.
 MIN_LANGUAGE_SCORE = 0.05
+#: Documents that share this percentage of their shingles are copies of each other.
+MIN_COPY_PERCENT = 80
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +41,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    groups = near_duplicates.near_duplicate_groups(docs, min_percent=MIN_COPY_PERCENT)
+    copies = groups.filter(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

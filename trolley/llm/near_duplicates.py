@@ -147,7 +147,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     columns of ``docs`` play no part.
 
     Two documents of exactly the threshold's similarity share a band but for
-    about one pair in a million; more similar ones are missed still more rarely.
+    about one pair in a million at 85 %, and two in 10,000 at 80 %; more similar
+    ones are missed still more rarely.
     """
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = materialize(
