@@ -135,6 +135,26 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert min(copies[x] for x in passages[1] if x) == 1 and copies[passages[2][0]] == 10
 
 
+def test_each_repeated_window_meets_its_own_first_copy(spark):
+    rng = random.Random(8)
+    line = lambda n: " ".join(words(rng, n, 10**9))
+    # a common line alone at first, then within longer runs that repeat too
+    texts = []
+    for _ in range(8):
+        before, common, after = line(20), line(30), line(20)
+        texts += ["\n".join([line(9), common, line(9)]),
+                  *("\n".join([line(9), before, common, after, line(9)]) for _ in range(2))]
+    rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    seen = set()
+    for k, text in enumerate(texts):
+        w = text.split()
+        windows = [tuple(w[a:a + 50]) for a in range(len(w) - 49)]
+        gone = {a + j for a, window in enumerate(windows) if window in seen for j in range(50)}
+        seen.update(windows)
+        assert rows[k].text.split() == [x for j, x in enumerate(w) if j not in gone]
+    assert all(rows[k].removed_lines == [1, 2, 3] for k in range(2, 24, 3))
+
+
 def test_quality_counts_equal_brute_force(spark):
     rng = random.Random(6)
     texts = [*ODD, *(" ".join(words(rng, 60, 9)) for _ in range(5)), *("a b c d e f g h " * k for k in range(5)),

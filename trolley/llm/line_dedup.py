@@ -1,14 +1,16 @@
-"""Removal of passages that repeat across documents, line by line.
-
-Each line with words is hashed. A seed is the shortest run of lines from a
-given one that has ``SEED_WORDS`` words. Winnowing keeps few of them: of the
-seeds within each shortest run of ``SURE_WORDS`` words only the one of least
-hash becomes a fingerprint. Whatever surrounds a repeated passage of that
-length, both copies have a fingerprint in common.
-
-Fingerprints are joined to where they occur first, by id and line. From there
-the match is extended over equal lines in both directions, and the later copy
-is deleted. The earliest copy of every line stays.
+"""Removal of passages that repeat across documents, wherever in a line they stand.
+
+A passage repeats if it has a run of ``SURE_WORDS`` words, a window, that
+occurred before. Comparing every window with every other would shuffle the
+whole corpus many times over, so winnowing finds the few that can repeat: of
+the shorter runs of ``SEED_WORDS`` words in a window, the seeds, the one of
+least hash is chosen. Equal windows choose equal seeds.
+
+1. Chosen seeds are counted. Those that occur once belong to no repeated window.
+2. The windows that chose one of the others are hashed whole, and each hash is
+   joined to where it occurs first, by id and word. So every window meets its
+   own first copy, whatever its parts have in common with other documents.
+3. The words of all later windows are deleted.
 """
 
 from __future__ import annotations
@@ -26,122 +28,144 @@ from trolley.sources.tables import materialize
 SEED_WORDS = 25
 SURE_WORDS = 50
 
-_NEWLINE = np.ones(256, dtype=bool)
-_NEWLINE[ord("\n")] = False
-
-
-def fingerprints(hashes: np.ndarray, words: np.ndarray, seed_words: int, sure_words: int) -> dict[int, int]:
-    """Winnow one document's lines: the line where each chosen seed starts, and the seed's hash."""
-    total = np.concatenate([[0], np.cumsum(words)])
-    seed_end = np.searchsorted(total, total[:-1] + seed_words)
-    sure_end = np.searchsorted(total, total[:-1] + sure_words)
-    n_seeds = int(np.count_nonzero(seed_end <= len(words)))
-    if not n_seeds or sure_end[0] > len(words):
-        return {}
-    starts = np.arange(n_seeds)
-    seeds = span_hashes(hashes, starts, seed_end[:n_seeds], 3)
-    chosen = {}
-    sure_end = sure_end[sure_end <= len(words)]
-    for line, inside in enumerate(np.searchsorted(seed_end[:n_seeds], sure_end, side="right").tolist()):
-        at = line + int(seeds[line:inside].argmin())
-        chosen[at] = int(seeds[at].view(np.int64))
-    return chosen
-
-
-def _read_lines(seed_words: int, sure_words: int):
+_CUT = "struct<text:string,removed_lines:array<int>>"
+
+
+def choose_seeds(words: np.ndarray, bounds: np.ndarray, seed_words: int,
+                 sure_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of the texts that ``bounds`` cut out of ``words``.
+
+    Returns where each starts, where the seed that it chose starts, and the
+    hashes of all seeds.
+    """
+    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(words))
+    starts = np.flatnonzero(left >= sure_words)
+    if not len(starts):
+        return starts, starts, np.zeros(0, np.uint64)
+    at = np.arange(len(words) - seed_words + 1)
+    seeds = span_hashes(words, at, at + seed_words, 3)
+    # the least of 2, 4, 8... seeds from each one on, the first of equal ones
+    width, least = 1, at
+    n_seeds = sure_words - seed_words + 1
+    while width < n_seeds:
+        step = min(width, n_seeds - width)
+        here, there = least[:-step], least[step:]
+        least = np.where(seeds[here] <= seeds[there], here, there)
+        width += step
+    return starts, least[starts], seeds
+
+
+def _seeds(seed_words: int, sure_words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(2)):
-                _, starts, _ = find_words(data, offsets)
-                lines, begins, ends = find_words(data, offsets, _NEWLINE)
-                words = np.searchsorted(starts, ends) - np.searchsorted(starts, begins)
-                filled = words > 0
-                bounds = np.searchsorted(begins[filled], offsets)
-                # which line of the text each is, blank ones counted
-                breaks = np.flatnonzero(data == ord("\n"))
-                number = np.searchsorted(breaks, begins) - np.searchsorted(breaks, offsets)[
-                    np.searchsorted(offsets, begins, side="right") - 1]
-                lines, words, number = lines[filled], words[filled], number[filled]
-                found = [fingerprints(lines[a:b], words[a:b], seed_words, sure_words)
-                         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-                sizes = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-                cuts = pa.array(bounds.astype(np.int32))
-                seeds = pa.StructArray.from_arrays(
-                    [pa.array([k for x in found for k in x], pa.int32()),
-                     pa.array([v for x in found for v in x.values()], pa.int64())], names=["at", "seed"])
+                words, begins, _ = find_words(data, offsets)
+                bounds = np.searchsorted(begins, offsets)
+                _, chosen, seeds = choose_seeds(words, bounds, seed_words, sure_words)
+                chosen = np.unique(chosen)
+                text = np.searchsorted(bounds, chosen, side="right") - 1
+                rows = pa.array(row + text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(found)), batch.column(1).slice(row, len(found)),
-                     pa.ListArray.from_arrays(cuts, pa.array(lines.view(np.int64))),
-                     pa.ListArray.from_arrays(cuts, pa.array(number.astype(np.int32))),
-                     pa.ListArray.from_arrays(pa.array(sizes), seeds)],
-                    names=["id", "version", "lines", "numbers", "seeds"])
+                    [batch.column(0).take(rows), batch.column(1).take(rows),
+                     pa.array((chosen - bounds[text]).astype(np.int32)), pa.array(seeds[chosen].view(np.int64))],
+                    names=["id", "version", "at", "seed"])
     return read
 
 
-def extend_matches(lines: np.ndarray, first: np.ndarray, distance: int, found: np.ndarray) -> np.ndarray:
-    """The lines around those ``found`` that equal, without a break, the lines of ``first`` ``distance`` further up."""
-    begin, end = max(0, distance), min(len(lines), len(first) + distance)
-    equal = lines[begin:end] == first[begin - distance:end - distance]
-    runs = np.cumsum(~equal)
-    return begin + np.flatnonzero(equal & np.isin(runs, runs[found - begin]))
+def _windows(seed_words: int, sure_words: int):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_chunks(batch.column(2)):
+                words, begins, _ = find_words(data, offsets)
+                bounds = np.searchsorted(begins, offsets)
+                starts, chosen, _ = choose_seeds(words, bounds, seed_words, sure_words)
+                places = batch.column(3).slice(row, len(offsets) - 1)
+                repeated = np.zeros(len(words), dtype=bool)
+                repeated[np.repeat(bounds[:-1], places.value_lengths().to_numpy()) + places.flatten().to_numpy()] = True
+                starts = starts[repeated[chosen]]
+                text = np.searchsorted(bounds, starts, side="right") - 1
+                rows = pa.array(row + text)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows),
+                     pa.array((starts - bounds[text]).astype(np.int32)),
+                     pa.array(span_hashes(words, starts, starts + sure_words, 5).view(np.int64))],
+                    names=["id", "version", "at", "window"])
+    return read
+
 
+def cut_windows(text: str, starts: np.ndarray, sure_words: int) -> tuple[str, list[int]]:
+    """A text without the windows that start at the given words, and the numbers of the lines that go whole.
 
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        runs = []
-        columns = [batch.column(name) for name in ("lines", "first_lines", "found", "numbers")]
-        distances = batch.column("distance").to_pylist()
-        for k, distance in enumerate(distances):
-            lines, first, found, numbers = (np.asarray(column[k].values) for column in columns)
-            runs.append(numbers[extend_matches(lines, first, distance, found)])
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("version"), pa.array(runs, pa.list_(pa.int32()))],
-                                         names=["id", "version", "gone"])
+    A line goes with its line break when all its words do. Elsewhere a word goes
+    with the blanks after it.
+    """
+    data = np.frombuffer(f"{text}\n".encode(), dtype=np.uint8)
+    _, begins, ends = find_words(data, np.array([0, len(data)]))
+    edges = np.zeros(len(begins) + 1, dtype=np.int64)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + sure_words, -1)
+    gone = np.cumsum(edges)[:-1] > 0
+    breaks = np.flatnonzero(data == ord("\n"))
+    line = np.searchsorted(breaks, begins)
+    left = np.bincount(line[~gone], minlength=len(breaks))
+    whole = np.flatnonzero((np.bincount(line, minlength=len(breaks)) > 0) & (left == 0))
+    until = np.minimum(np.append(begins[1:], len(data)), breaks[line])
+    marks = np.zeros(len(data) + 1, dtype=np.int64)
+    np.add.at(marks, np.concatenate([begins[gone], np.append(0, breaks + 1)[whole]]), 1)
+    np.add.at(marks, np.concatenate([until[gone], breaks[whole] + 1]), -1)
+    return data[np.cumsum(marks)[:-1] == 0].tobytes()[:-1].decode(), whole.tolist()
+
+
+def _cut(sure_words: int):
+    def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
+        done = [cut_windows(text.as_py(), np.asarray(starts.values), sure_words) if text.is_valid else (None, None)
+                for text, starts in zip(texts, windows)]
+        return pa.StructArray.from_arrays([pa.array([text for text, _ in done], pa.string()),
+                                           pa.array([lines for _, lines in done], pa.list_(pa.int32()))],
+                                          names=["text", "removed_lines"])
+    return F.arrow_udf(cut, _CUT)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         seed_words: int = SEED_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
-    """Delete lines that repeat an earlier passage, in the same or another document.
+    """Delete passages that repeat an earlier one, in the same or another document.
 
-    Lines are equal if they differ in the case of A-Z only.
+    Words are equal if they differ in the case of A-Z only; the blanks and line
+    breaks between them don't count.
 
     Returns the columns of ``docs`` with the text changed, and ``removed_lines``,
-    the numbers of the deleted lines (from 0). Every repeated run of whole lines
-    with ``sure_words`` words or more loses its later copies; runs shorter than
-    ``seed_words`` stay. Documents come in the order of their ids. NULL, empty
-    and unique texts stay as they are, as do rows without an id. Rows that are
-    equal in id and text count as one document and are changed alike.
+    the numbers of the lines deleted whole (from 0). Every repeated run of
+    ``sure_words`` words or more loses its later copies, shorter ones stay. Where
+    a text repeats itself without a gap, one round stays. Documents come in the
+    order of their ids. NULL, empty and unique texts stay as they are, as do rows
+    without an id. Rows that are equal in id and text count as one document and
+    are changed alike.
     """
     version = F.xxhash64(F.col(text_col))
-    lines = materialize(
-        docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-        .select(F.col(id_col).cast("long").alias("id"), version.alias("version"), F.col(text_col).alias("text"))
-        .mapInArrow(_read_lines(seed_words, sure_words), "id long, version long, lines array<long>, "
-                    "numbers array<int>, seeds array<struct<at:int,seed:long>>"), "document_lines")
-    seeds = lines.select("id", "version", F.inline("seeds"))
+    plain = (docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+             .select(F.col(id_col).cast("long").alias("id"), version.alias("version"), F.col(text_col).alias("text")))
     place = F.struct("id", "version", "at")
-    first = (seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .filter("first <> last").select("seed", "first"))
-    repeats = (seeds.join(first, "seed").filter(place != F.col("first"))
-               # matches equally far from their first places are extended together
-               .groupBy("id", "version", F.col("first.id").alias("first_id"), F.col("first.version").alias("first_version"),
-                        (F.col("at") - F.col("first.at")).alias("distance"))
-               .agg(F.collect_set("at").alias("found")))
-    bodies = lines.select("id", "version", "lines", "numbers").dropDuplicates(["id", "version"])
-    sources = bodies.select(F.col("id").alias("first_id"), F.col("version").alias("first_version"),
-                            F.col("lines").alias("first_lines"))
-    matches = (repeats.join(bodies, ["id", "version"]).join(sources, ["first_id", "first_version"])
-               .select("id", "version", "distance", "found", "lines", "numbers", "first_lines"))
-    gone = (matches.mapInArrow(_extend, "id long, version long, gone array<int>")
-            .select("id", "version", F.explode("gone").alias("line")).distinct()
-            .groupBy("id", "version").agg(F.array_sort(F.collect_list("line")).alias("removed_lines"))
-            .toDF("_gone_id", "_gone_version", "_gone"))
+
+    def later(found: DataFrame, key: str) -> DataFrame:
+        return (found.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                .filter("first <> last").select(key, "first"))
+
+    seeds = materialize(plain.mapInArrow(_seeds(seed_words, sure_words), "id long, version long, at int, seed long"),
+                        "passage_seeds")
+    places = (seeds.join(later(seeds, "seed"), "seed").groupBy("id", "version")
+              .agg(F.collect_set("at").alias("places")))
+    windows = materialize(
+        plain.join(places, ["id", "version"]).select("id", "version", "text", "places")
+        .mapInArrow(_windows(seed_words, sure_words), "id long, version long, at int, window long"), "passage_windows")
+    gone = (windows.join(later(windows, "window"), "window").filter(place != F.col("first"))
+            .groupBy("id", "version").agg(F.collect_set("at").alias("_gone"))
+            .withColumnsRenamed({"id": "_gone_id", "version": "_gone_version"}))
     joined = docs.join(gone, (F.col(id_col).cast("long") == F.col("_gone_id")) & (version == F.col("_gone_version")), "left")
-    marks = F.map_from_arrays("_gone", F.transform("_gone", lambda _: F.lit(True)))
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda _, k: ~F.map_contains_key("_marks", k))
-    changed = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return (joined.withColumn("_marks", marks)
-            .select(*[changed.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"],
-                    F.coalesce("_gone", F.array().cast("array<int>")).alias("removed_lines")))
+    # only texts that change are sent to Python
+    changed = joined.withColumn("_cut", _cut(sure_words)(F.when(F.col("_gone").isNotNull(), F.col(text_col)), F.col("_gone")))
+    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.col("_cut.text"))
+    return changed.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"],
+                          F.coalesce("_cut.removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
