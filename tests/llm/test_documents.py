@@ -155,6 +155,17 @@ def test_each_repeated_window_meets_its_own_first_copy(spark):
     assert all(rows[k].removed_lines == [1, 2, 3] for k in range(2, 24, 3))
 
 
+def test_passages_inside_lines_go(spark):
+    rng = random.Random(9)
+    line = lambda n: " ".join(words(rng, n, 10**9))
+    first, second = line(31), line(29)
+    texts = [f"{line(7)} {first} {second} {line(7)}", f"b c {first}\n{second.replace(' ', '  ')} d é",
+             " ".join(first.split() + second.split()[:18])]
+    rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(table(spark, texts)).collect()}
+    assert [rows[k].text for k in range(3)] == [texts[0], "b c \nd é", texts[2]]
+    assert rows[1].removed_lines == []
+
+
 def test_quality_counts_equal_brute_force(spark):
     rng = random.Random(6)
     texts = [*ODD, *(" ".join(words(rng, 60, 9)) for _ in range(5)), *("a b c d e f g h " * k for k in range(5)),
