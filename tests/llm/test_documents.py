@@ -203,6 +203,20 @@ def test_personal_data_and_the_name_that_reveals_it(spark):
     assert [x for x in found[at + 1] if x[0] == "email"] == [("email", "a@b.c"), ("email", "d@e.f")]
 
 
+def test_names_in_signatures_and_fixed_phrases_are_found(spark):
+    # names and addresses are made up for the test
+    rng = random.Random(10)
+    plain = lambda n: " ".join("".join(rng.choices("abcdefgh", k=2)) for _ in range(n))
+    texts = [f"{plain(30)}\n{plain(5)}\nQuillfeather\n{'-' * 200}\n12 +1 (657) 555-6053\nq.f@mail.example.com" for _ in range(4)]
+    texts += [f"{plain(30)} ed Marrowby at m.b@mail.example.com {plain(30)}" for _ in range(4)]
+    # one text held many times tells no more than once
+    texts += [f"{plain(9)} Onceonly o.o@mail.example.com"] * 5 + [plain(60) for _ in range(30)]
+    rows = personal_data.find_personal_data(table(spark, texts)).collect()
+    found = {r.doc_id: {texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "remove"} for r in rows}
+    assert [found[k] for k in range(8)] == [{"Quillfeather"}] * 4 + [{"Marrowby", "at"}] * 4
+    assert not any(found[k] for k in range(8, len(texts)))
+
+
 @pytest.mark.parametrize("run", [
     near_duplicates.near_duplicate_groups, mixing.mix_sources, line_dedup.drop_repeated_lines,
     personal_data.find_personal_data, lambda docs: quality.judge_quality(docs, docs.select("doc_id")),

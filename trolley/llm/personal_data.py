@@ -5,13 +5,14 @@ distinct value is a protected entity. Words near an entity may reveal it even
 when the value itself is gone, as a name does. The corpus tells how strongly:
 a term's disclosure of an entity is the share of the documents with the term
 that hold it near that entity. A term that does so in several different
-contexts, and whose disclosure reaches a threshold, is reported: generalised
+texts, and whose disclosure reaches a threshold, is reported: generalised
 from ``GENERALISE`` on, removed from ``REMOVE`` on.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ from trolley.sources.tables import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
 REACH = 6
-MIN_CONTEXTS = 3
+MIN_TEXTS = 3
 GENERALISE, REMOVE = 0.5, 0.9
 #: Terms are looked up by a bitmap first; this many bits go to every task, however many terms there are.
 BITMAP = 1 << 20
@@ -35,6 +36,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: Words with digits or an @ are no names but data themselves.
+NAME = re.compile(r"(?<!\S)[^\s\d@]++(?!\S)")
 
 _U = np.uint64
 _TERM_BYTE = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
@@ -96,34 +99,41 @@ def _terms(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
         yield row, data, offsets, hashes, starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def words_around(text: str, spans: list[tuple[int, int]]) -> Iterator[str]:
+    """The ``REACH`` words before and after each span, on whatever line; what the spans hold is not a word."""
+    if not spans:
+        return
+    parts, done = [], 0
+    for a, b in sorted(spans):
+        parts += [text[done:a], " " * (b - max(a, done))]
+        done = max(done, b)
+    words = list(NAME.finditer("".join([*parts, text[done:]])))
+    starts = [word.start() for word in words]
+    for a, b in spans:
+        before, after = bisect_left(starts, a), bisect_left(starts, b)
+        yield " ".join(word[0] for word in (*words[max(0, before - REACH):before], *words[after:after + REACH]))
+
+
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans by pattern, and the terms around each with a hash of their neighbours."""
+    """Spans by pattern, and the terms around each."""
     for batch in batches:
         spans, entities, around, owner = [], [], [], []
         for k, text in enumerate(batch.column(2)):
             text = text.as_py() or ""
             found = [{"kind": kind, "start": a, "end": b} for kind, find in FINDERS.items() for a, b in find(text)]
             spans.append(found)
-            for span in found:
-                a, b = span["start"], span["end"]
-                entities.append(f"{span['kind']}:{text[a:b].lower()}")
-                before = re.findall(r"\S+", text[max(0, a - 160):a].rpartition("\n")[2])[-REACH:]
-                after = re.findall(r"\S+", text[b:b + 160].partition("\n")[0])[:REACH]
-                # words with digits or an @ are no names but data themselves
-                around.append(" ".join(w for w in (*before, *after) if not re.search(r"[\d@]", w)))
-                owner.append(k)
-        near = [[] for _ in spans]
+            entities += [f"{span['kind']}:{text[span['start']:span['end']].lower()}" for span in found]
+            around += words_around(text, [(span["start"], span["end"]) for span in found])
+            owner += [k] * len(found)
+        near = [set() for _ in spans]
         for row, _, _, hashes, _, _, rows in _terms(pa.array(around, pa.string())) if around else ():
-            context = np.zeros(len(hashes), np.uint64)
-            same = rows[1:] == rows[:-1]
-            context[1:][same] = hashes[:-1][same] * _U(3)
-            context[:-1][same] += hashes[1:][same]
-            for term, place, at in zip(hashes.view(np.int64).tolist(), context.view(np.int64).tolist(), rows.tolist()):
-                near[owner[row + at]].append({"entity": entities[row + at], "term": term, "context": place})
+            for term, at in zip(hashes.view(np.int64).tolist(), rows.tolist()):
+                near[owner[row + at]].add((entities[row + at], term))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1),
              pa.array(spans, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-             pa.array(near, pa.list_(pa.struct([("entity", pa.string()), ("term", pa.int64()), ("context", pa.int64())])))],
+             pa.array([[{"entity": entity, "term": term} for entity, term in found] for found in near],
+                      pa.list_(pa.struct([("entity", pa.string()), ("term", pa.int64())])))],
             names=["id", "version", "spans", "near"])
 
 
@@ -177,20 +187,20 @@ def _locate(packed: np.ndarray):
     return locate
 
 
-def revealing_terms(rows: DataFrame, mentions: DataFrame, min_contexts: int = MIN_CONTEXTS,
+def revealing_terms(rows: DataFrame, mentions: DataFrame, min_texts: int = MIN_TEXTS,
                     threshold: float = GENERALISE) -> DataFrame:
     """Terms (hashed) whose strongest ``disclosure`` of any entity reaches the threshold."""
     near = mentions.select("id", "version", F.inline("near"))
     pairs = materialize(near.groupBy("entity", "term").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("id", "version").alias("together"))
-        .filter(F.col("contexts") >= min_contexts).groupBy("term").agg(F.max("together").alias("together")), "near_terms")
+        F.count_distinct("version").alias("texts"), F.count_distinct("id", "version").alias("together"))
+        .filter(F.col("texts") >= min_texts).groupBy("term").agg(F.max("together").alias("together")), "near_terms")
     totals = rows.mapInArrow(_count_documents(_bitmap(pairs)), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     return (pairs.join(totals, "term").withColumn("disclosure", F.least(F.lit(1.0), F.col("together") / F.col("n")))
             .filter(F.col("disclosure") >= threshold).select("term", "disclosure"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       min_contexts: int = MIN_CONTEXTS) -> DataFrame:
+                       min_texts: int = MIN_TEXTS) -> DataFrame:
     """Find the spans of every text that hold or reveal personal data.
 
     Returns one row per input row: the id and ``spans``, an array of kind,
@@ -203,8 +213,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     mentions = materialize(rows.mapInArrow(_mentions, f"id {kind}, version long, spans array<{_SPAN}>, near array<"
-                                           "struct<entity:string,term:long,context:long>>"), "personal_mentions")
-    terms = materialize(revealing_terms(rows, mentions, min_contexts), "revealing_terms")
+                                           "struct<entity:string,term:long>>"), "personal_mentions")
+    terms = materialize(revealing_terms(rows, mentions, min_texts), "revealing_terms")
     places = rows.mapInArrow(_locate(_bitmap(terms)), f"id {kind}, version long, term long, start int, end int")
     found = (places.join(terms, "term").select(
         F.col("id").alias("_id"), F.col("version").alias("_version"),
