@@ -1,10 +1,10 @@
 """Conversations rebuilt from messages that quote each other.
 
 Mail-style messages repeat what they answer in lines that begin with ``>``,
-once for each level. Each level's passage is normalised and hashed, and joined
-to the message whose own words it repeats. That gives every message the one it
-replies to, the message that started its thread, and its depth, and the quotes
-can go.
+once for each level, often only in part. What each level quotes is normalised
+and hashed as a whole, by passage, by paragraph and by line, and joined to the
+message whose own words it repeats. That gives every message the one it replies
+to, the message that started its thread, and its depth, and the quotes can go.
 """
 
 from __future__ import annotations
@@ -18,10 +18,19 @@ MARKS = r"^[ \t>]*>"
 ATTRIBUTION = r"(?i)^on .{1,300} wrote:\s*$"
 
 
-def passage_hash(text: Column) -> Column:
-    """A hash that ignores case and the amount of white space; NULL for a blank passage."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(plain != "", F.md5(plain))
+#: Stands for lines left out between two passages.
+GAP = "\0"
+
+
+def _hashes(texts: Column, whole: bool) -> Column:
+    """The texts that are not blank as hashes that ignore case and the amount of white space."""
+    plain = F.transform(texts, lambda text: F.trim(F.regexp_replace(F.lower(text), rf"[\s{GAP}]+", " ")))
+    return F.transform(F.filter(plain, lambda text: text != ""), lambda text: F.struct(
+        F.lit(whole).alias("whole"), F.xxhash64(text).alias("hash"), F.length(text).alias("size")))
+
+
+def _parts(text: Column) -> Column:
+    return F.concat(_hashes(F.split(text, rf"{GAP}|\n\s*\n"), False), _hashes(F.split(text, rf"{GAP}|\n"), False))
 
 
 def quote_levels(text: Column) -> Column:
@@ -32,9 +41,10 @@ def quote_levels(text: Column) -> Column:
         F.regexp_replace(line, MARKS + " ?", "").alias("content")))
 
 
-def _passage(lines: str, level: Column | int) -> Column:
-    chosen = F.filter(lines, lambda line: line["level"] == level)
-    return F.array_join(F.transform(chosen, lambda line: line["content"]), "\n")
+def _passages(lines: str, level: Column) -> Column:
+    """The lines of a level without those that introduce quotes, with gaps where others stood between them."""
+    return F.array_join(F.transform(lines, lambda line: F.when(
+        (line["level"] == level) & ~line["content"].rlike(ATTRIBUTION), line["content"]).otherwise(GAP)), "\n")
 
 
 def link_quotes(messages: DataFrame, scope: str, position: str, text_col: str = "text") -> DataFrame:
@@ -48,8 +58,11 @@ def link_quotes(messages: DataFrame, scope: str, position: str, text_col: str =
     scope, thread, depth and position.
 
     A message answers the one that its lowest quoted level repeats; if that one
-    is missing, the next level decides. Of several messages with the same words
-    the earliest counts, and only an earlier one can be answered. Messages that
+    is missing, the next level decides. Within a level, a message quoted whole
+    comes before one quoted in part, and of parts the one that fewest messages
+    hold decides, then the longest. Parts are whole lines or paragraphs. Of several
+    messages with the same words the earliest counts, and only an earlier one can
+    be answered. Messages that
     quote nothing known start a thread. NULL and empty texts quote nothing and
     can't be quoted. Rows that share scope and position count as one message,
     rows without either start their own threads.
@@ -58,23 +71,28 @@ def link_quotes(messages: DataFrame, scope: str, position: str, text_col: str =
     kept = [c for c in messages.columns if c not in added]
     own_lines = F.filter("lines", lambda line: (line["level"] == 0) & ~line["content"].rlike(ATTRIBUTION))
     levels = F.array_distinct(F.transform("lines", lambda line: line["level"]))
-    quotes = F.transform(F.filter(levels, lambda k: k > 0), lambda k: F.struct(
-        k.alias("level"), passage_hash(_passage("lines", k)).alias("hash")))
+    quoted = F.transform(F.filter(levels, lambda k: k > 0), lambda k: F.struct(
+        k.alias("level"), _passages("lines", k).alias("text")))
+    quotes = F.transform("quoted", lambda quote: F.struct(quote["level"].alias("level"), F.array_distinct(F.concat(
+        _hashes(F.array(quote["text"]), True), _hashes(F.split(quote["text"], GAP), True), _parts(quote["text"]))).alias("parts")))
+    own = F.array_distinct(F.concat(_hashes(F.array("own_text"), True), _parts(F.col("own_text"))))
     stripped = F.when(F.col("message")[text_col].isNotNull(), F.regexp_replace("own_text", r"\A\s+|\s+\z", ""))
     # written with all columns, so that the messages are read and parsed once
     written = materialize(
         messages.select(F.col(scope).alias("scope"), F.col(position).alias("at"), quote_levels(F.col(text_col)).alias("lines"),
                         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("message"))
         .withColumn("own_text", F.array_join(F.transform(own_lines, lambda line: line["content"]), "\n"))
-        .select("scope", "at", passage_hash(F.col("own_text")).alias("own"), quotes.alias("quotes"),
+        .withColumn("quoted", quoted)
+        .select("scope", "at", own.alias("own"), quotes.alias("quotes"),
                 F.struct(*[(stripped if c == text_col else F.col("message")[c]).alias(c) for c in kept]).alias("message")),
         "parsed_messages")
     parsed = written.filter("scope IS NOT NULL AND at IS NOT NULL")
-    originals = (parsed.filter("own IS NOT NULL").groupBy("scope", F.col("own").alias("hash"))
-                 .agg(F.min("at").alias("found")))
-    answered = (parsed.select("scope", "at", F.inline("quotes")).filter("hash IS NOT NULL")
-                .join(originals, ["scope", "hash"]).filter("found < at")
-                .groupBy("scope", "at").agg(F.min(F.struct("level", "found"))["found"].alias("reply_to")))
+    originals = (parsed.select("scope", "at", F.inline("own")).groupBy("scope", "whole", "hash")
+                 .agg(F.min("at").alias("found"), F.count("*").alias("holders")))
+    best = F.min(F.struct("level", ~F.col("whole"), "holders", -F.col("size"), "found"))
+    answered = (parsed.select("scope", "at", F.inline("quotes")).select("scope", "at", "level", F.inline("parts"))
+                .join(originals, ["scope", "whole", "hash"]).filter("found < at")
+                .groupBy("scope", "at").agg(best["found"].alias("reply_to")))
     # each round doubles how far a message looks up its thread
     threads = materialize(answered.select("scope", "at", "reply_to", F.col("reply_to").alias("top"),
                                           F.lit(1).cast("long").alias("depth")), "threads")
