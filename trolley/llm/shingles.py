@@ -22,6 +22,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BLANKS = [0x20, *range(0x09, 0x0E)]
 _WORD_BYTE = np.ones(256, dtype=bool)
 _WORD_BYTE[_BLANKS] = False
+#: The bytes of terms: digits, letters and all of UTF-8 beyond ASCII.
+TERM_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
