@@ -1,16 +1,19 @@
 """Removal of passages that repeat across documents, wherever in a line they stand.
 
 A passage repeats if it has a run of ``SURE_WORDS`` words, a window, that
-occurred before. Comparing every window with every other would shuffle the
-whole corpus many times over, so winnowing finds the few that can repeat: of
-the shorter runs of ``SEED_WORDS`` words in a window, the seeds, the one of
-least hash is chosen. Equal windows choose equal seeds.
-
-1. Chosen seeds are counted. Those that occur once belong to no repeated window.
-2. The windows that chose one of the others are hashed whole, and each hash is
-   joined to where it occurs first, by id and word. So every window meets its
-   own first copy, whatever its parts have in common with other documents.
-3. The words of all later windows are deleted.
+occurred before. Winnowing finds them without comparing all windows: of the
+shorter runs of ``SEED_WORDS`` words in a window, the seeds, the one of least
+hash is its fingerprint. Equal windows have equal fingerprints, and neighbours
+mostly share one, so a text has about one fingerprint for every dozen words.
+
+1. Fingerprints are counted. Those that occur once belong to no repeated window.
+2. The places of the others are joined, and each match is extended both ways
+   over all words that windows with this fingerprint reach. Inside a repeated
+   passage the whole neighbourhood is the same, and later copies of it go.
+3. At the ends of a passage it is not. There matches are extended window by
+   window, so every window meets its own first copy, whatever its parts have in
+   common with other documents.
+4. What was found in a text is joined to runs, and these are deleted.
 """
 
 from __future__ import annotations
@@ -55,46 +58,64 @@ def choose_seeds(words: np.ndarray, bounds: np.ndarray, seed_words: int,
     return starts, least[starts], seeds
 
 
-def _seeds(seed_words: int, sure_words: int):
+def _fingerprints(seed_words: int, sure_words: int):
+    """The fingerprints of texts: the windows that share one, its hash, and that of all words under them."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(2)):
                 words, begins, _ = find_words(data, offsets)
                 bounds = np.searchsorted(begins, offsets)
-                _, chosen, seeds = choose_seeds(words, bounds, seed_words, sure_words)
-                chosen = np.unique(chosen)
-                text = np.searchsorted(bounds, chosen, side="right") - 1
+                starts, chosen, seeds = choose_seeds(words, bounds, seed_words, sure_words)
+                first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1])[:len(chosen)])
+                size = np.diff(np.append(first, len(chosen)))
+                begin = starts[first]
+                around = span_hashes(words, begin, begin + size - 1 + sure_words, 5)
+                text = np.searchsorted(bounds, begin, side="right") - 1
                 rows = pa.array(row + text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows),
-                     pa.array((chosen - bounds[text]).astype(np.int32)), pa.array(seeds[chosen].view(np.int64))],
-                    names=["id", "version", "at", "seed"])
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array((begin - bounds[text]).astype(np.int32)),
+                     pa.array(size.astype(np.int32)), pa.array(seeds[chosen[first]].view(np.int64)), pa.array(around.view(np.int64))],
+                    names=["id", "version", "begin", "size", "seed", "around"])
     return read
 
 
-def _windows(seed_words: int, sure_words: int):
+def _windows(sure_words: int):
+    """The hashes of the windows that are listed, as first one and number, beside each text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(2)):
                 words, begins, _ = find_words(data, offsets)
                 bounds = np.searchsorted(begins, offsets)
-                starts, chosen, _ = choose_seeds(words, bounds, seed_words, sure_words)
                 places = batch.column(3).slice(row, len(offsets) - 1)
-                repeated = np.zeros(len(words), dtype=bool)
-                repeated[np.repeat(bounds[:-1], places.value_lengths().to_numpy()) + places.flatten().to_numpy()] = True
-                starts = starts[repeated[chosen]]
-                text = np.searchsorted(bounds, starts, side="right") - 1
+                begin, size = (x.to_numpy() for x in places.flatten().flatten())
+                text = np.repeat(np.repeat(np.arange(len(places)), places.value_lengths().to_numpy()), size)
+                at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+                starts = bounds[text] + at
                 rows = pa.array(row + text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows),
-                     pa.array((starts - bounds[text]).astype(np.int32)),
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at.astype(np.int32)),
                      pa.array(span_hashes(words, starts, starts + sure_words, 5).view(np.int64))],
-                    names=["id", "version", "at", "window"])
+                    names=["id", "version", "begin", "window"])
     return read
 
 
-def cut_windows(text: str, starts: np.ndarray, sure_words: int) -> tuple[str, list[int]]:
-    """A text without the windows that start at the given words, and the numbers of the lines that go whole.
+def join_runs(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping and adjoining runs as one each, in order."""
+    order = np.argsort(begins, kind="stable")
+    begins, ends = begins[order], np.maximum.accumulate(ends[order])
+    new = np.append(True, begins[1:] > ends[:-1])
+    return begins[new], ends[np.append(new[1:], True)]
+
+
+def _joined(runs: pa.Array) -> pa.Array:
+    done = [join_runs(*(x.to_numpy() for x in one.values.flatten())) for one in runs]
+    offsets = np.cumsum([0, *(len(begins) for begins, _ in done)]).astype(np.int32)
+    sides = [pa.array(np.concatenate([np.zeros(0, np.int32), *side])) for side in zip(*done)] or [pa.array([], pa.int32())] * 2
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(sides, names=["begin", "end"]))
+
+
+def cut_runs(text: str, starts: np.ndarray, stops: np.ndarray) -> tuple[str, list[int]]:
+    """A text without the given runs of words, and the numbers of the lines that go whole.
 
     A line goes with its line break when all its words do. Elsewhere a word goes
     with the blanks after it.
@@ -103,7 +124,7 @@ def cut_windows(text: str, starts: np.ndarray, sure_words: int) -> tuple[str, li
     _, begins, ends = find_words(data, np.array([0, len(data)]))
     edges = np.zeros(len(begins) + 1, dtype=np.int64)
     np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + sure_words, -1)
+    np.add.at(edges, stops, -1)
     gone = np.cumsum(edges)[:-1] > 0
     breaks = np.flatnonzero(data == ord("\n"))
     line = np.searchsorted(breaks, begins)
@@ -116,14 +137,12 @@ def cut_windows(text: str, starts: np.ndarray, sure_words: int) -> tuple[str, li
     return data[np.cumsum(marks)[:-1] == 0].tobytes()[:-1].decode(), whole.tolist()
 
 
-def _cut(sure_words: int):
-    def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
-        done = [cut_windows(text.as_py(), np.asarray(starts.values), sure_words) if text.is_valid else (None, None)
-                for text, starts in zip(texts, windows)]
-        return pa.StructArray.from_arrays([pa.array([text for text, _ in done], pa.string()),
-                                           pa.array([lines for _, lines in done], pa.list_(pa.int32()))],
-                                          names=["text", "removed_lines"])
-    return F.arrow_udf(cut, _CUT)
+def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    done = [cut_runs(text.as_py(), *(x.to_numpy() for x in one.values.flatten())) if text.is_valid else (None, None)
+            for text, one in zip(texts, runs)]
+    return pa.StructArray.from_arrays([pa.array([text for text, _ in done], pa.string()),
+                                       pa.array([lines for _, lines in done], pa.list_(pa.int32()))],
+                                      names=["text", "removed_lines"])
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -144,25 +163,32 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     version = F.xxhash64(F.col(text_col))
     plain = (docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
              .select(F.col(id_col).cast("long").alias("id"), version.alias("version"), F.col(text_col).alias("text")))
-    place = F.struct("id", "version", "at")
-
-    def later(found: DataFrame, key: str) -> DataFrame:
-        return (found.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .filter("first <> last").select(key, "first"))
-
-    seeds = materialize(plain.mapInArrow(_seeds(seed_words, sure_words), "id long, version long, at int, seed long"),
-                        "passage_seeds")
-    places = (seeds.join(later(seeds, "seed"), "seed").groupBy("id", "version")
-              .agg(F.collect_set("at").alias("places")))
-    windows = materialize(
-        plain.join(places, ["id", "version"]).select("id", "version", "text", "places")
-        .mapInArrow(_windows(seed_words, sure_words), "id long, version long, at int, window long"), "passage_windows")
-    gone = (windows.join(later(windows, "window"), "window").filter(place != F.col("first"))
-            .groupBy("id", "version").agg(F.collect_set("at").alias("_gone"))
-            .withColumnsRenamed({"id": "_gone_id", "version": "_gone_version"}))
+    place = F.struct("id", "version", "begin")
+    often = lambda rows, key: rows.groupBy(key).count().filter("count > 1").select(key)
+
+    found = materialize(plain.mapInArrow(_fingerprints(seed_words, sure_words),
+                                         "id long, version long, begin int, size int, seed long, around long"), "fingerprints")
+    matches = materialize(found.join(often(found, "seed"), "seed"), "repeated_fingerprints")
+    around = materialize(matches.groupBy("seed", "around").agg(F.min(place).alias("first"), F.first("size").alias("size"),
+                                                               F.count(F.lit(1)).alias("n")), "neighbourhoods")
+    copies = (matches.join(around.filter("n > 1").select("around", "first"), "around").filter(place != F.col("first"))
+              .select("id", "version", "begin", (F.col("begin") + F.col("size") + (sure_words - 1)).alias("end")))
+    # written first, so that the planner knows their size when it joins them to the texts
+    partly = materialize(around.join(often(around, "seed"), "seed").groupBy("first.id", "first.version")
+                         .agg(F.collect_list(F.struct("first.begin", "size")).alias("places")), "passage_ends")
+    windows = materialize(plain.join(partly, ["id", "version"]).select("id", "version", "text", "places")
+                          .mapInArrow(_windows(sure_words), "id long, version long, begin int, window long"), "passage_windows")
+    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    later = (windows.join(firsts, "window").filter(place != F.col("first"))
+             .select("id", "version", "begin", (F.col("begin") + sure_words).alias("end")))
+    runs = F.arrow_udf(_joined, "array<struct<begin:int,end:int>>")
+    gone = materialize(copies.union(later).groupBy(F.col("id").alias("_gone_id"), F.col("version").alias("_gone_version"))
+                       .agg(F.collect_list(F.struct("begin", "end")).alias("_gone"))
+                       .withColumn("_gone", runs("_gone")), "repeated_runs")
     joined = docs.join(gone, (F.col(id_col).cast("long") == F.col("_gone_id")) & (version == F.col("_gone_version")), "left")
-    # only texts that change are sent to Python
-    changed = joined.withColumn("_cut", _cut(sure_words)(F.when(F.col("_gone").isNotNull(), F.col(text_col)), F.col("_gone")))
+    # only texts that change are sent to Python, and once, however many columns are read of what comes back
+    cut = F.arrow_udf(_cut, _CUT).asNondeterministic()
+    changed = joined.withColumn("_cut", cut(F.when(F.col("_gone").isNotNull(), F.col(text_col)), F.col("_gone")))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.col("_cut.text"))
     return changed.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"],
                           F.coalesce("_cut.removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
