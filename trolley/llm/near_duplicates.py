@@ -142,8 +142,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Returns one row per input row: the id, ``n_shingles``, ``component_id``
     (the smallest id reachable over links, its own included) and ``kept``
     (whether it is that smallest one). NULL texts and texts without words have
-    no shingles and stay alone. Rows that share an id count as one document;
-    a row without an id stays alone with a NULL component and is kept. Other
+    no shingles and stay alone. Rows that share an id are grouped each by its own
+    text; a row without an id stays alone with a NULL component and is kept. Other
     columns of ``docs`` play no part.
 
     Two documents of exactly the threshold's similarity share a band but for
