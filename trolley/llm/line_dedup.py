@@ -31,6 +31,9 @@ from trolley.sources.tables import materialize
 SEED_WORDS = 25
 SURE_WORDS = 50
 
+#: Keys that hold more than this share of all rows are joined apart, so there are never more of them than its inverse.
+COMMON = 1 / 10_000
+
 _CUT = "struct<text:string,removed_lines:array<int>>"
 
 
@@ -145,6 +148,17 @@ def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
                                       names=["text", "removed_lines"])
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join written rows to their groups (``key``, ``n`` rows, and more) without sending a very common key to one task.
+
+    Such groups are few by definition: they are broadcast, and their rows stay where they are.
+    """
+    most = int(rows.count() * COMMON)
+    common = F.broadcast(groups.filter(F.col("n") > most))
+    return (rows.join(common, key).drop("n")
+            .union(rows.join(common, key, "left_anti").join(groups.filter(F.col("n") <= most), key).drop("n")))
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         seed_words: int = SEED_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
     """Delete passages that repeat an earlier one, in the same or another document.
@@ -164,22 +178,22 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     plain = (docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
              .select(F.col(id_col).cast("long").alias("id"), version.alias("version"), F.col(text_col).alias("text")))
     place = F.struct("id", "version", "begin")
-    often = lambda rows, key: rows.groupBy(key).count().filter("count > 1").select(key)
+    often = lambda rows, key: rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
 
     found = materialize(plain.mapInArrow(_fingerprints(seed_words, sure_words),
                                          "id long, version long, begin int, size int, seed long, around long"), "fingerprints")
-    matches = materialize(found.join(often(found, "seed"), "seed"), "repeated_fingerprints")
+    matches = materialize(_join_groups(found, often(found, "seed"), "seed"), "repeated_fingerprints")
     around = materialize(matches.groupBy("seed", "around").agg(F.min(place).alias("first"), F.first("size").alias("size"),
                                                                F.count(F.lit(1)).alias("n")), "neighbourhoods")
-    copies = (matches.join(around.filter("n > 1").select("around", "first"), "around").filter(place != F.col("first"))
+    copies = (_join_groups(matches, around.filter("n > 1").select("around", "first", "n"), "around").filter(place != F.col("first"))
               .select("id", "version", "begin", (F.col("begin") + F.col("size") + (sure_words - 1)).alias("end")))
     # written first, so that the planner knows their size when it joins them to the texts
-    partly = materialize(around.join(often(around, "seed"), "seed").groupBy("first.id", "first.version")
+    partly = materialize(_join_groups(around.drop("n"), often(around, "seed"), "seed").groupBy("first.id", "first.version")
                          .agg(F.collect_list(F.struct("first.begin", "size")).alias("places")), "passage_ends")
     windows = materialize(plain.join(partly, ["id", "version"]).select("id", "version", "text", "places")
                           .mapInArrow(_windows(sure_words), "id long, version long, begin int, window long"), "passage_windows")
     firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    later = (windows.join(firsts, "window").filter(place != F.col("first"))
+    later = (_join_groups(windows, firsts, "window").filter(place != F.col("first"))
              .select("id", "version", "begin", (F.col("begin") + sure_words).alias("end")))
     runs = F.arrow_udf(_joined, "array<struct<begin:int,end:int>>")
     gone = materialize(copies.union(later).groupBy(F.col("id").alias("_gone_id"), F.col("version").alias("_gone_version"))
