@@ -39,9 +39,9 @@ from trolley.sources.shop import Shop, load_shop
 from trolley.sources.tables import RunFolder, materialize
 
 
-def timeline_of(shop: Shop) -> DataFrame:
-    """Each labelled user's prior orders with ``gap`` and ``day`` since the first."""
-    orders = labelled_prior_orders(shop).select(
+def timeline_of(shop: Shop, prior_orders: DataFrame | None = None) -> DataFrame:
+    """Each user's prior orders (of labelled users unless given) with ``gap`` and ``day`` since the first."""
+    orders = (labelled_prior_orders(shop) if prior_orders is None else prior_orders).select(
         "user_id", "order_number", "order_id",
         F.coalesce("days_since_prior_order", F.lit(0.0)).alias("gap"))
     return running_sum(orders, ["user_id"], "order_number", "gap", "day").select(
@@ -58,14 +58,16 @@ def history_of(shop: Shop, timeline: DataFrame) -> DataFrame:
 
 def cart_start_report(shop: Shop) -> DataFrame:
     """Prior orders of labelled users whose lines have no, or two or more,
-    lines at cart position 1 (``problem`` is 'no_first_line' or 'two_first_lines')."""
+    lines at cart position 1 (``problem`` is 'no_first_line' or 'two_first_lines').
+
+    The smallest and largest product there tell, and repeated rows don't change
+    them, so the lines are read as they are.
+    """
     orders = labelled_prior_orders(shop).select("order_id", "user_id", "order_number")
-    per_order = (shop.prior_lines.join(orders.select("order_id"), "order_id", "left_semi")
-                 .groupBy("order_id")
-                 .agg(F.count_if(F.col("add_to_cart_order") == 1).alias("n_first_lines")))
-    problem = (F.when(F.col("n_first_lines") == 0, "no_first_line")
-               .when(F.col("n_first_lines") > 1, "two_first_lines"))
-    return (per_order.withColumn("problem", problem).filter(F.col("problem").isNotNull())
+    first = F.when(F.col("add_to_cart_order") == 1, F.col("product_id"))
+    per_order = (shop.raw_prior_lines.groupBy("order_id").agg(F.min(first).alias("low"), F.max(first).alias("high")))
+    problem = F.when(F.col("low").isNull(), "no_first_line").when(F.col("low") < F.col("high"), "two_first_lines")
+    return (per_order.select("order_id", problem.alias("problem")).filter(F.col("problem").isNotNull())
             .join(orders, "order_id"))
 
 

@@ -164,7 +164,9 @@ def learning_curve(spark: SparkSession, data_dir: str, table: str, features: lis
 
     The split, the pair table (``reorder_labels`` or ``reorder_features``)
     and the holdout pairs are written once; each run samples fit users by
-    hash, fits, and evaluates with one aggregate over the holdout. With
+    hash, fits, and evaluates with one aggregate over the holdout. A sample that
+    separates the classes has no finite fit; its status is ``ok`` like that of others
+    with both classes, and the run's marker lists it as not converged. With
     ``save_model`` the last fit's model is saved with the run's tables, before
     the run counts as finished.
     """
@@ -178,7 +180,7 @@ def learning_curve(spark: SparkSession, data_dir: str, table: str, features: lis
                       .join(users, "user_id"))
     holdout = pairs.filter(F.col("role") == "holdout")
     fit_users = users.filter(F.col("role") == "fit").select("user_id")
-    rows, last = [], None
+    rows, last, endless = [], None, []
     for fraction in fractions:
         sampled = sample_keys(fit_users, "user_id", fraction, seed, salt=f"sample:{fraction!r}")
         n_users = sampled.count()
@@ -186,11 +188,12 @@ def learning_curve(spark: SparkSession, data_dir: str, table: str, features: lis
         fit = fit_logistic(train, "selected", features) if n_users else LogisticFit("empty", features)
         metrics = _run_metrics(holdout, fit, threshold)
         rows.append((float(fraction), n_users, metrics["accuracy"], metrics["error"],
-                     metrics["precision"], metrics["recall"], fit.status))
+                     metrics["precision"], metrics["recall"], "ok" if fit.status == "not_converged" else fit.status))
+        endless += [float(fraction)] * (fit.status == "not_converged")
         last = fit
     if save_model and last is not None and last.model is not None:
         last.model.write().save(f"{run.path}/last_model")
-    run.commit({"fractions": [r[0] for r in rows]})
+    run.commit({"fractions": [r[0] for r in rows], "not_converged": endless})
     result = spark.createDataFrame(
         rows, "sample double, n_users bigint, accuracy double, error double, "
               "precision double, recall double, status string")

@@ -100,10 +100,14 @@ class Shop:
     def orders(self) -> DataFrame:
         return clean_orders(read_table(self.spark, self.data_dir, "shop_orders"))
 
+    @cached_property
+    def raw_prior_lines(self) -> DataFrame:
+        """The prior lines with exact repeats, for what repeats don't change."""
+        return read_table(self.spark, self.data_dir, "order_lines_prior")
+
     @cached_property
     def prior_lines(self) -> DataFrame:
-        return dedupe(read_table(self.spark, self.data_dir, "order_lines_prior"),
-                      "order_lines_prior")
+        return dedupe(self.raw_prior_lines, "order_lines_prior")
 
     @cached_property
     def train_lines(self) -> DataFrame:
@@ -133,6 +137,7 @@ class SavedShop(Shop):
         return cached_property(lambda self: restore_table(self.spark, self.data_dir, name))
 
     orders = _saved("shop_orders")
+    raw_prior_lines = _saved("order_lines_prior")
     prior_lines = _saved("order_lines_prior")
     train_lines = _saved("order_lines_train")
     products = _saved("products")
