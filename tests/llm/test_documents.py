@@ -217,6 +217,30 @@ def test_names_in_signatures_and_fixed_phrases_are_found(spark):
     assert not any(found[k] for k in range(8, len(texts)))
 
 
+def test_words_beside_an_address_found_everywhere_stay(spark):
+    # the address is made up for the test
+    rng = random.Random(11)
+    texts = [f"{' '.join(words(rng, 20))} Contact us at info@example.com today" for _ in range(60)]
+    rows = personal_data.find_personal_data(table(spark, texts)).collect()
+    assert {s.kind for r in rows for s in r.spans} == {"email"}
+
+
+def test_base_spans_equal_plain_patterns(spark):
+    # addresses and numbers are random, made up for the test
+    rng = random.Random(14)
+    texts = ["".join(rng.choices(["a", "b.", "@", "-", "1", "23", "456", ".", "+", " ", "(", "4539578763621486", "é", "\n", "10.0.0.1"], k=60))
+             for _ in range(300)]
+    luhn = lambda d: sum(int(x) if k % 2 == 0 else sum(divmod(2 * int(x), 10)) for k, x in enumerate(reversed(d))) % 10 == 0
+    digits = lambda x: re.sub("[^0-9]", "", x)
+    kinds = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(p) <= 255 for p in x.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 16 <= len(digits(x)) <= 19 and luhn(digits(x))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 8 <= len(digits(x)) <= 15)}
+    for r in personal_data.find_personal_data(table(spark, texts)).collect():
+        expected = [(kind, *m.span()) for kind, (pattern, good) in kinds.items() for m in re.finditer(pattern, texts[r.doc_id]) if good(m[0])]
+        assert [tuple(s) for s in r.spans if s.kind in kinds] == expected
+
+
 @pytest.mark.parametrize("run", [
     near_duplicates.near_duplicate_groups, mixing.mix_sources, line_dedup.drop_repeated_lines,
     personal_data.find_personal_data, lambda docs: quality.judge_quality(docs, docs.select("doc_id")),

@@ -44,6 +44,22 @@ def test_url_rules_and_learned_rest(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_rules_alone_teach_nothing_about_other_hosts(spark):
+    # every host of a suffix is blocked or allowed by rule, whatever its wording
+    urls = [f"http://site{k}.{suffix}/page/{k}" for k in range(25) for suffix in ("aa", "bb", "cc", "dd", "ee")]
+    pages = spark.createDataFrame([(k, u, "x", "y") for k, u in enumerate(urls)], "page_id long, url string, host string, label string")
+    got = {r.page_id: r for r in judge_urls(pages, rules=[("block", "aa/"), ("block", "bb/"), ("allow", "cc/"), ("allow", "dd/")]).collect()}
+    assert [got[k].verdict for k in range(5)] == ["block", "block", "allow", "allow", "allow"]
+    assert all(r.verdict == "allow" for r in got.values() if r.rule is None)
+    # blocked pages look alike under every suffix, so their wording tells
+    urls = [f"http://{'win-' if bad else ''}shop{k}.{suffix}/{'1/' * 6 if bad else 'about'}{k}" for k in range(25)
+            for suffix in ("aa", "bb", "cc", "dd", "ee") for bad in (0, 1)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [("allow", f"{s}/about") for s in ("aa", "bb", "cc", "dd")] + [("block", f"{s}/1") for s in ("aa", "bb", "cc", "dd")]
+    got = judge_urls(pages, rules=rules).collect()
+    assert {(r.verdict, "win-" in r.host) for r in got} == {("allow", False), ("block", True)}
+
+
 def test_replies_are_linked_and_quotes_removed(spark):
     # a made-up exchange of mails
     rows = [("m", 1, "Shall we meet?"), ("m", 2, "Yes.\nOn Monday A wrote:\n> Shall  we meet?"),

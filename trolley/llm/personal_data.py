@@ -28,6 +28,8 @@ KINDS = ["email", "ip", "card", "phone"]
 REACH = 6
 MIN_TEXTS = 3
 GENERALISE, REMOVE = 0.5, 0.9
+#: Entities that a quarter of all documents hold, or more, have fewer bits to tell than this; they count as public.
+LEAST_BITS = 2.0
 #: Terms are looked up by a bitmap first; this many bits go to every task, however many terms there are.
 BITMAP = 1 << 20
 
@@ -187,16 +189,29 @@ def _locate(packed: np.ndarray):
     return locate
 
 
+def disclosure(after: Column, before: Column) -> Column:
+    """The part of what there is to tell about an entity that a term tells: 0 for nothing, 1 for all.
+
+    ``before`` and ``after`` are the chances that a document holds the entity.
+    """
+    rest = F.when(after < 1, (1 - after) * F.log2((1 - after) / (1 - before))).otherwise(0.0)
+    told = after * F.log2(after / before) + rest
+    return F.when(after > before, told / F.greatest(-F.log2(before), F.lit(LEAST_BITS))).otherwise(0.0)
+
+
 def revealing_terms(rows: DataFrame, mentions: DataFrame, min_texts: int = MIN_TEXTS,
                     threshold: float = GENERALISE) -> DataFrame:
     """Terms (hashed) whose strongest ``disclosure`` of any entity reaches the threshold."""
     near = mentions.select("id", "version", F.inline("near"))
+    holders = near.groupBy("entity").agg(F.count_distinct("id", "version").alias("holders"))
     pairs = materialize(near.groupBy("entity", "term").agg(
         F.count_distinct("version").alias("texts"), F.count_distinct("id", "version").alias("together"))
-        .filter(F.col("texts") >= min_texts).groupBy("term").agg(F.max("together").alias("together")), "near_terms")
+        .filter(F.col("texts") >= min_texts).join(holders, "entity").select("term", "together", "holders").distinct(), "near_terms")
     totals = rows.mapInArrow(_count_documents(_bitmap(pairs)), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    return (pairs.join(totals, "term").withColumn("disclosure", F.least(F.lit(1.0), F.col("together") / F.col("n")))
-            .filter(F.col("disclosure") >= threshold).select("term", "disclosure"))
+    after = F.least(F.lit(1.0), F.col("together") / F.col("n"))
+    before = F.least(F.lit(1.0), F.col("holders") / F.lit(float(max(mentions.count(), 1))))
+    return (pairs.join(totals, "term").groupBy("term").agg(F.max(disclosure(after, before)).alias("disclosure"))
+            .filter(F.col("disclosure") >= threshold))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
