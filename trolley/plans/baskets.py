@@ -158,6 +158,15 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, s: float = MIN_SUPPORT
     return itemsets.frequent_itemsets(model, n)
 
 
+def maximal_itemsets(spark: SparkSession, data_dir: str, s: float = MIN_SUPPORT,
+                     out_dir: str | None = None) -> DataFrame:
+    """The frequent sets that no other frequent set contains: what is bought together, in short."""
+    run = RunFolder.open(spark, out_dir or job_dir(spark, "maximal_itemsets", data_dir))
+    sets = run.table("itemsets", lambda: frequent_itemsets(spark, data_dir, s))
+    run.commit()
+    return itemsets.maximal_sets(sets)
+
+
 def association_rules(spark: SparkSession, data_dir: str, s: float = MIN_SUPPORT,
                       c: float = MIN_CONFIDENCE, out_dir: str | None = None) -> DataFrame:
     """Rules X => y from the basket text; the rule table is written.
