@@ -77,7 +77,8 @@ def test_trimmed_quotes_and_their_introductions(spark):
     # a made-up exchange of mails
     rows = [(1, "Hello,\nshall we meet?\nAnd where?"), (2, "Hello,\nYes.\n\nAt the\nold harbour.\n\nOn Monday A wrote:\n> shall we meet?"),
             (3, "Good.\nOn Tuesday B wrote:\n> Hello,\n> Yes.\n> On Monday A wrote:\n> > shall we meet?"),
-            (4, "Fine.\n> At the old\n> harbour."), (5, "Both.\n> Good.\n\nIndeed.\n> Fine."), (6, "Yes."), (7, "Why?\n> Yes.")]
+            (4, "Fine.\n> At the old\n> harbour."), (5, "Both.\n> Good.\n\nIndeed.\n> Fine."), (6, "Yes."), (7, "Why?\n> Yes."),
+            (8, f"Far.\nOn Monday {'A' * 5000} wrote:\n> Fine.")]
     got = link_quotes(spark.createDataFrame([("m", *row) for row in rows], "box string, at long, text string"), "box", "at").collect()
-    assert {r.at: r.reply_to for r in got} == {1: None, 2: 1, 3: 2, 4: 2, 5: 3, 6: None, 7: 6}
-    assert {r.at: r.text for r in got}[3] == "Good."
+    assert {r.at: r.reply_to for r in got} == {1: None, 2: 1, 3: 2, 4: 2, 5: 3, 6: None, 7: 6, 8: 4}
+    assert [{r.at: r.text for r in got}[k] for k in (3, 8)] == ["Good.", "Far."]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trolley.sources.tables import materialize
 
 MARKS = r"^[ \t>]*>"
-ATTRIBUTION = r"(?i)^on .{1,300} wrote:\s*$"
+ATTRIBUTION = r"(?i)^on .+ wrote:\s*$"
 
 
 #: Stands for lines left out between two passages.
