@@ -279,10 +279,12 @@ def build_reorder_features_run(spark: SparkSession, data_dir: str,
     Writes the cart-position report, then labelled_history, order_timeline,
     product_periodicity, reorder_labels and reorder_features, each built
     from the tables written before it. Returns the row count of each of the
-    five tables.
+    five tables. After a stop it goes on from the tables already written, unless
+    the order or line tables have changed since.
     """
     shop = load_shop(spark, data_dir)
-    run = RunFolder.open(spark, out_dir or job_dir(spark, "build_reorder_features_run", data_dir))
+    run = RunFolder.open(spark, out_dir or job_dir(spark, "build_reorder_features_run", data_dir),
+                         inputs=shop.describe_inputs("shop_orders", "order_lines_prior", "order_lines_train"))
     run.table("cart_start_report", lambda: cart_start_report(shop))
     names = ["labelled_history", "order_timeline", "product_periodicity",
              "reorder_labels", "reorder_features"]

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from trolley.sources.schemas import COPY_KEYS, SHOP_TABLES
 from trolley.sources.snapshot import restore_table, snapshot_tables
+from trolley.sources.tables import latest_committed, list_files
 
 
 class SchemaMismatch(ValueError):
@@ -126,6 +127,10 @@ class Shop:
     def departments(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "departments")
 
+    def describe_inputs(self, *names: str) -> str:
+        """A text that changes whenever one of the named tables does."""
+        return "\n".join(line for name in names for line in [name, *list_files(self.spark, table_path(self.data_dir, name))])
+
     def orders_in(self, eval_set: str) -> DataFrame:
         return self.orders.filter(F.col("eval_set") == eval_set)
 
@@ -144,6 +149,9 @@ class SavedShop(Shop):
     aisles = _saved("aisles")
     departments = _saved("departments")
 
+    def describe_inputs(self, *names: str) -> str:
+        return latest_committed(self.spark, self.data_dir).path
+
 
 def load_shop(spark: SparkSession, data_dir: str) -> Shop:
     """The cleaned order and catalog tables of ``data_dir`` (read on first use).

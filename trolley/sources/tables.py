@@ -8,8 +8,10 @@ Jobs never delete or overwrite earlier output. Each run writes into a fresh
 run folder; each table write goes to a fresh attempt folder; a small marker
 file, published last, declares a run complete. Readers pick the newest
 complete run, so a stop at any point leaves the previous result readable and
-never a mix. A rerun after a stop starts anew, and jobs that run at the same
-time write runs of their own.
+never a mix. Jobs that run at the same time write runs of their own. A rerun
+after a stop starts anew, or, if it says what its tables depend on, takes over the
+finished tables of runs that stopped with the same inputs: finished tables never
+change, so it does not matter whether their job is still at work elsewhere.
 
 File-system calls go through Hadoop's ``FileSystem`` of the session, so the
 same code works on local disk, HDFS and object stores.
@@ -21,11 +23,16 @@ import datetime as _dt
 import json
 import uuid
 from collections.abc import Callable
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 RUNS = "runs"
 COMMIT_MARKER = "_COMMITTED"
+#: What the tables of a run depend on.
+INPUTS = "_INPUTS"
+#: Names the folder of a finished table taken over from another run.
+TAKEN_OVER = "_TAKEN_OVER"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -88,9 +95,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of change of a file, or of each file in a folder; any rewrite changes them."""
+    fs, hpath = _fs(spark, path)
+    return sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(hpath))
+
+
 def committed_attempt(spark: SparkSession, table_dir: str) -> str | None:
     """The attempt folder of ``table_dir`` whose write committed, if any."""
-    for name in reversed(list_dir(spark, table_dir)):
+    names = list_dir(spark, table_dir)
+    if TAKEN_OVER in names:
+        return read_text(spark, f"{table_dir}/{TAKEN_OVER}")
+    for name in reversed(names):
         if name.startswith("attempt-") and exists(spark, f"{table_dir}/{name}/_SUCCESS"):
             return f"{table_dir}/{name}"
     return None
@@ -122,15 +138,24 @@ class RunFolder:
         self.root = root.rstrip("/")
         self.run_id = run_id
         self.path = f"{self.root}/{RUNS}/{run_id}"
+        self.stopped: list[RunFolder] = []
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "RunFolder":
+    def open(cls, spark: SparkSession, root: str, inputs: str | None = None) -> "RunFolder":
         """Start a new run under ``root``.
 
-        Runs never continue one that stopped: its tables may come from other
-        inputs or parameters, or another job may still be writing them.
+        ``inputs`` describes everything that the run's tables depend on: the input
+        files and all parameters. Runs with the same description that were started
+        after the last complete run lend their finished tables to this one. Without
+        it the run builds all tables itself.
         """
-        return cls(spark, root, _stamp())
+        run = cls(spark, root, _stamp())
+        if inputs is not None:
+            earlier = (cls(spark, root, run_id) for run_id in reversed(list_dir(spark, f"{run.root}/{RUNS}")))
+            since = takewhile(lambda other: not exists(spark, f"{other.path}/{COMMIT_MARKER}"), earlier)
+            run.stopped = [other for other in since if read_text(spark, f"{other.path}/{INPUTS}") == inputs]
+            write_text(spark, f"{run.path}/{INPUTS}", inputs)
+        return run
 
     def table_dir(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -146,9 +171,13 @@ class RunFolder:
 
     def table(self, name: str, build: Callable[[], DataFrame],
               partition_by: list[str] | None = None) -> DataFrame:
-        """The table ``name`` of this run: reused when already written, else built and written."""
+        """The table ``name`` of this run: reused when already written, else taken over or built and written."""
         if not self.has(name):
-            write_attempt(build(), self.table_dir(name), partition_by)
+            found = next(filter(None, (committed_attempt(self.spark, other.table_dir(name)) for other in self.stopped)), None)
+            if found:
+                write_text(self.spark, f"{self.table_dir(name)}/{TAKEN_OVER}", found)
+            else:
+                write_attempt(build(), self.table_dir(name), partition_by)
         return self.read(name)
 
     def commit(self, meta: dict | None = None) -> None:
