@@ -8,6 +8,7 @@ import pytest
 
 from tests.shop_builder import write_shop
 from trolley.operators.pairs import basket_blocks, pair_counts
+from trolley.plans.baskets import confirm_product_rules
 from trolley.plans.companions import bought_together, recommend_first_purchases
 
 
@@ -22,7 +23,7 @@ def shop(spark, tmp_path_factory):
             target = number == 4 and user % 2
             kind = "train" if target else "test" if number == 4 else " Prior"
             orders.append((order, user, kind, number, 0, 10, None if number == 1 else 7.0))
-            basket = range(1, 31) if order == 11 else rng.sample(range(1, 31), rng.randrange(0, 4))
+            basket = range(1, 31) if order == 11 else rng.sample(range(1, 31), rng.randrange(12 if target else 4))
             if number < 4 or target:
                 (train if target else prior).extend((order, p, k, 0) for k, p in enumerate(basket, 1))
     prior += prior[:5] + [(999, 1, 1, 0)]
@@ -89,3 +90,21 @@ def test_pairs_of_large_baskets_come_from_blocks(spark):
     assert blocks.filter("basket = 4").count() > 5
     got = {(r["first"], r["second"]): r.n_together for r in pair_counts(blocks, "basket").collect()}
     assert got == Counter(pair for b in baskets.values() for pair in combinations(sorted(b), 2))
+
+
+def test_rules_are_counted_in_target_baskets(spark, shop, scratch):
+    folder, _, _, train = shop
+    baskets = defaultdict(set)
+    for order, product, *_ in train:
+        baskets[order].add(product)
+    rows = confirm_product_rules(spark, folder, s=0.03, c=0.3, out_dir=scratch).collect()
+    seen = set()
+    for r in rows:
+        with_x = [b for b in baskets.values() if set(r.antecedent) <= b]
+        both, y = sum(r.consequent in b for b in with_x), sum(r.consequent in b for b in baskets.values())
+        confidence = both / len(with_x) if with_x else None
+        lift = confidence * len(baskets) / y if with_x and y else None
+        assert (r.n_antecedent, r.n_both, r.target_confidence, r.target_lift) == (
+            len(with_x), both, confidence and pytest.approx(confidence), lift and pytest.approx(lift))
+        seen.add((bool(with_x), bool(both)))
+    assert seen == {(False, False), (True, False), (True, True)}

@@ -229,6 +229,45 @@ def order_product_rules(spark: SparkSession, data_dir: str, s: float = MIN_SUPPO
     return rules
 
 
+def held_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Count the baskets (``items``) that hold each rule's antecedent, and its consequent too.
+
+    A basket can only hold an antecedent if it holds its rarest item, so baskets
+    meet the antecedents through that item alone. Each antecedent is looked up
+    once, however many rules it has.
+    """
+    held = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    antecedents = (rules.select("antecedent").distinct().select("antecedent", F.explode("antecedent").alias("item"))
+                   .join(held, "item", "left").groupBy("antecedent")
+                   .agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "item"))["item"].alias("item")))
+    met = (baskets.select("items", F.explode("items").alias("item")).join(antecedents, "item")
+           .filter(F.size(F.array_except("antecedent", "items")) == 0).select("antecedent", "items"))
+    return (rules.select("antecedent", "consequent").join(met, "antecedent").groupBy("antecedent", "consequent")
+            .agg(F.count(F.lit(1)).alias("n_antecedent"), F.count_if(F.array_contains("items", F.col("consequent"))).alias("n_both")))
+
+
+def confirm_product_rules(spark: SparkSession, data_dir: str, s: float = MIN_SUPPORT, c: float = MIN_CONFIDENCE,
+                          out_dir: str | None = None) -> DataFrame:
+    """Whether the rules mined from past baskets still hold in the target orders that followed.
+
+    Every mined rule has a row with its confidence and lift then and now; now they
+    are NULL if no target basket holds what they need.
+    """
+    run = RunFolder.open(spark, out_dir or job_dir(spark, "confirm_product_rules", data_dir))
+    shop = load_shop(spark, data_dir)
+    rules = order_product_rules(spark, data_dir, s, c, out_dir=f"{run.path}/mined")
+    targets = shop.train_lines.join(shop.orders_in("train").select("order_id"), "order_id", "left_semi")
+    baskets = run.table("target_baskets", lambda: targets.groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
+    run.commit()
+    n = F.lit(float(baskets.count()))
+    singles = baskets.select(F.explode("items").alias("consequent")).groupBy("consequent").agg(F.count(F.lit(1)).alias("n_consequent"))
+    counted = rules.join(held_rules(rules, baskets), ["antecedent", "consequent"], "left").join(singles, "consequent", "left")
+    n_antecedent, n_both = (F.coalesce(name, F.lit(0).cast("long")) for name in ("n_antecedent", "n_both"))
+    confidence = F.try_divide(n_both.cast("double"), n_antecedent)
+    return counted.select("antecedent", "consequent", "confidence", "lift", n_antecedent.alias("n_antecedent"), n_both.alias("n_both"),
+                          confidence.alias("target_confidence"), F.try_divide(confidence * n, F.col("n_consequent")).alias("target_lift"))
+
+
 def rule_mining_run(spark: SparkSession, data_dir: str, s: float = MIN_SUPPORT,
                     c: float = MIN_CONFIDENCE, out_dir: str | None = None) -> DataFrame:
     """Parse the basket text, mine, and write baskets, item sets and rules; report counts."""
