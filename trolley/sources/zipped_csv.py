@@ -25,6 +25,7 @@ def _extractor(staging_dir: str):
     """The per-task extraction function. It refers to nothing in this package,
     so executors need only the standard library, pandas and pyarrow."""
     def extract(batches):
+        import hashlib
         import posixpath
         import shutil
         import zipfile
@@ -38,7 +39,9 @@ def _extractor(staging_dir: str):
                 base = posixpath.basename(archive)
                 member = base[:-4] if base.endswith(".zip") else base
                 src_fs, src = pafs.FileSystem.from_uri(archive)
-                target = f"{staging_dir.rstrip('/')}/{member[:-4]}/{member}"
+                # archives of several folders may hold parts of one table
+                own = hashlib.sha1(archive.encode()).hexdigest()[:12]
+                target = f"{staging_dir.rstrip('/')}/{member[:-4]}/{own}-{member}"
                 dst_fs, dst = pafs.FileSystem.from_uri(target)
                 dst_fs.create_dir(posixpath.dirname(dst), recursive=True)
                 with src_fs.open_input_file(src) as raw, zipfile.ZipFile(raw) as zf:
@@ -51,7 +54,7 @@ def _extractor(staging_dir: str):
 
 
 def stage_members(spark: SparkSession, archives: str | list[str], staging_dir: str) -> DataFrame:
-    """Extract the ``<name>.csv`` member of each archive to ``staging_dir/<name>/``.
+    """Extract the ``<name>.csv`` member of each archive to a file of its own in ``staging_dir/<name>/``.
 
     Returns one row per archive with the staged path and member size.
     """
@@ -84,7 +87,12 @@ def read_staged_csv(spark: SparkSession, path: str, schema: StructType,
 
 def read_zipped_table(spark: SparkSession, archive: str, schema: StructType,
                       staging_dir: str) -> DataFrame:
-    """Read one table from its zipped CSV archive with the declared ``schema``."""
+    """Read one table with the declared ``schema`` from its zipped CSV archive.
+
+    A large table may come as many archives of the same name in folders of their
+    own; ``archive`` is then a pattern for all of them, such as
+    ``.../*/products.csv.zip``.
+    """
     staged = stage_members(spark, archive, staging_dir).collect()
     if not staged:
         raise FileNotFoundError(archive)
