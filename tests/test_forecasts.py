@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tests.shop_builder import small_shop
 from trolley.operators.evaluation import area_under_curve
 from trolley.plans import models
-from trolley.plans.forecasts import compare_reorder_models, predict_test_orders, tree_scores
+from trolley.plans.features import FeatureInputs
+from trolley.plans.forecasts import (NEW_VARIABLES, add_new_variables, compare_reorder_models, predict_test_orders, tree_scores,
+                                     try_new_variables)
 from trolley.plans.segments import best_clusters, user_segments
+from trolley.sources.shop import load_shop
 from trolley.sources.tables import latest_committed
 
 
@@ -86,3 +89,20 @@ def test_segments_of_users(spark, shop_dir, scratch):
     assert {segment for _, segment in got.values()} == {1, 2}
     written = latest_committed(spark, scratch).read("segments").collect()
     assert sum(r.n_users for r in written) == 5 and all(sum(r.mean_shares.values()) == pytest.approx(1) for r in written)
+
+
+def test_new_variables_of_the_small_shop(spark, tmp_path):
+    shop = load_shop(spark, small_shop(spark, str(tmp_path)))
+    got = {(r.user_id, r.product_id): tuple(r[v] for v in NEW_VARIABLES) for r in add_new_variables(FeatureInputs.build(shop)).collect()}
+    assert len(got) == 6
+    assert got[1, 1] == (12.0, 1.0, 2.0, 0.5, 1.0)
+    assert got[1, 3] == (32.0, pytest.approx(1 / 3), 2.0, 0.0, 2.0)
+    assert got[2, 4] == (2.0, 1.0, 2.0, 0.5, 1.5)
+
+
+def test_new_variables_never_raise_the_deviance(spark, data_root):
+    got = {r.variable: r for r in try_new_variables(spark, f"{data_root}/sf0.001").collect()}
+    assert set(got) == {"none", "all", *NEW_VARIABLES}
+    assert all(got["all"].deviance - 1e-6 <= got[v].deviance <= got["none"].deviance + 1e-6 for v in NEW_VARIABLES)
+    assert got["none"].aic == pytest.approx(got["none"].deviance + 6) and got["all"].aic == pytest.approx(got["all"].deviance + 16)
+    assert {v for v, r in got.items() if r.coefficient is None} == {"none", "all"}
