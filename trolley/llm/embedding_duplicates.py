@@ -197,7 +197,9 @@ def embedding_groups(embeddings: DataFrame, id_col: str = "vec_id", vector_col:
     id still counts as a link of its equals. No pair below the threshold is
     linked; at the threshold about one pair in thousands is missed, fewer above.
     """
-    vector = F.col(vector_col).cast("array<double>")
+    # floats are shuffled as they are, half the size of doubles; tasks widen them before they compare
+    floats = embeddings.schema[vector_col].dataType.simpleString() == "array<float>"
+    vector = F.col(vector_col) if floats else F.col(vector_col).cast("array<double>")
     good = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     good &= F.exists(vector, lambda x: x != 0)
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"),
