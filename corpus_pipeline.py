@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from trolley.llm import bpe, language, line_dedup, mixing, near_duplicates
 from trolley.sources.tables import materialize
 
-#: Texts that resemble no language more than this are rejected.
-MIN_LANGUAGE_SCORE = 0.05
+#: Texts that resemble no language more than this are rejected. In few letters even a language's own words score low.
+MIN_LANGUAGE_SCORE = 0.2
+MIN_SHORT_SCORE = 0.05
+SHORT_LETTERS = 64
 #: Documents that share this percentage of their shingles are copies of each other.
 MIN_COPY_PERCENT = 80
 
@@ -37,13 +39,15 @@ def number_rows(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language; documents in none (no letters, no text) go.
+    """Set each document's language; documents in none of the labelled ones go, as do those without letters or text.
 
     Repeated rows and rows without an id are judged like all others.
     """
     columns = {f"doc_{c}": F.col(f"`{c}`") for c in docs.columns}
     found = language.detect_language(docs, language.learn_languages(docs), keep=columns)
-    return (found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    letters = F.length(F.regexp_replace("doc_text", r"\P{L}+", ""))
+    alike = (F.col("score") >= MIN_LANGUAGE_SCORE) | ((F.col("score") >= MIN_SHORT_SCORE) & (letters < SHORT_LETTERS))
+    return (found.filter((F.col("lang_pred") != language.UNKNOWN) & alike)
             .select(*[F.col("lang_pred" if c == "lang" else f"`doc_{c}`").alias(c) for c in docs.columns]))
 
 
