@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_documents import table
@@ -41,6 +42,19 @@ def test_language_stage_keeps_all_texts_in_a_language(spark, rows):
     assert kept(spark, corpus_pipeline.identify_language, rows) == Counter((r[0], r[1]) for r in rows if r[0] not in (20, 21, 22))
 
 
+def test_language_stage_rejects_texts_in_other_languages(spark, data_root):
+    learned = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").filter("lang IS NOT NULL").select("text", "lang")
+    # made-up sentences; short texts are too little to judge by
+    others = ["Il sole splende oggi e i bambini giocano nel parco vicino alla vecchia chiesa, dove ogni mattina si vende il pane.",
+              "Aurinko paistaa tänään ja lapset leikkivät puistossa vanhan kirkon lähellä, missä joka aamu myydään leipää.",
+              "Сегодня светит солнце, и дети играют в парке возле старой церкви, где каждое утро продают свежий хлеб."]
+    docs = learned.union(spark.createDataFrame([(text, None) for text in others], "text string, lang string")).select(
+        F.monotonically_increasing_id().alias("doc_id"), "text", "lang", F.lit("s").alias("source"), F.length("text").alias("n_chars"))
+    left = {r.text for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert not left & set(others)
+    assert {r.text for r in learned.collect() if r.text and len(r.text.split()) >= 20} <= left
+
+
 def test_line_stage_drops_what_only_repeats(spark, rows):
     passage = " ".join(f"p{k}" for k in range(60))
     more = [(30, passage, "en", "s", 1), (31, passage, "en", "s", 1), (32, f"new\n{passage}", "en", "s", 1), (None, passage, "en", "s", 1)]
