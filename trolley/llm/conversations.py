@@ -23,8 +23,8 @@ GAP = "\0"
 
 
 def _hashes(texts: Column, whole: bool) -> Column:
-    """The texts that are not blank as hashes that ignore case and the amount of white space."""
-    plain = F.transform(texts, lambda text: F.trim(F.regexp_replace(F.lower(text), rf"[\s{GAP}]+", " ")))
+    """The texts that are not blank as hashes. They consist of plain lines; how these are broken doesn't count."""
+    plain = F.transform(texts, lambda text: F.trim(F.regexp_replace(text, rf"[ \n{GAP}]{{2,}}|[\n{GAP}]", " ")))
     return F.transform(F.filter(plain, lambda text: text != ""), lambda text: F.struct(
         F.lit(whole).alias("whole"), F.xxhash64(text).alias("hash"), F.length(text).alias("size")))
 
@@ -34,17 +34,23 @@ def _parts(text: Column) -> Column:
 
 
 def quote_levels(text: Column) -> Column:
-    """Each line of a text as a struct of its quote level (0: not quoted) and its content."""
-    marks = lambda line: F.regexp_extract(line, MARKS, 0)
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.struct(
-        (F.length(marks(line)) - F.length(F.translate(marks(line), ">", ""))).alias("level"),
-        F.regexp_replace(line, MARKS + " ?", "").alias("content")))
+    """Each line of a text as a struct of its quote level (0: not quoted), its content, whether this introduces a
+    quote, and its plain form, in which case and the amount of white space don't count."""
+    marked = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.struct(
+        line.alias("line"), F.when(line.contains(">"), F.regexp_extract(line, MARKS, 0)).otherwise("").alias("marks")))
+    parsed = F.transform(marked, lambda x: F.struct(
+        (F.length(x["marks"]) - F.length(F.translate(x["marks"], ">", ""))).alias("level"),
+        F.when(x["marks"] == "", x["line"])
+        .otherwise(F.regexp_replace(F.substr(x["line"], F.length(x["marks"]) + 1), "^ ", "")).alias("content")))
+    return F.transform(parsed, lambda x: F.struct(
+        x["level"].alias("level"), x["content"].alias("content"), x["content"].rlike(ATTRIBUTION).alias("introduces"),
+        F.trim(F.regexp_replace(F.lower(x["content"]), rf"[\s{GAP}]+", " ")).alias("plain")))
 
 
 def _passages(lines: str, level: Column) -> Column:
-    """The lines of a level without those that introduce quotes, with gaps where others stood between them."""
+    """The plain lines of a level without those that introduce quotes, with gaps where others stood between them."""
     return F.array_join(F.transform(lines, lambda line: F.when(
-        (line["level"] == level) & ~line["content"].rlike(ATTRIBUTION), line["content"]).otherwise(GAP)), "\n")
+        (line["level"] == level) & ~line["introduces"], line["plain"]).otherwise(GAP)), "\n")
 
 
 def link_quotes(messages: DataFrame, scope: str, position: str, text_col: str = "text") -> DataFrame:
@@ -69,19 +75,20 @@ def link_quotes(messages: DataFrame, scope: str, position: str, text_col: str =
     """
     added = ["reply_to", "thread_start", "depth"]
     kept = [c for c in messages.columns if c not in added]
-    own_lines = F.filter("lines", lambda line: (line["level"] == 0) & ~line["content"].rlike(ATTRIBUTION))
+    own_lines = F.filter("lines", lambda line: (line["level"] == 0) & ~line["introduces"])
     levels = F.array_distinct(F.transform("lines", lambda line: line["level"]))
     quoted = F.transform(F.filter(levels, lambda k: k > 0), lambda k: F.struct(
         k.alias("level"), _passages("lines", k).alias("text")))
     quotes = F.transform("quoted", lambda quote: F.struct(quote["level"].alias("level"), F.array_distinct(F.concat(
         _hashes(F.array(quote["text"]), True), _hashes(F.split(quote["text"], GAP), True), _parts(quote["text"]))).alias("parts")))
-    own = F.array_distinct(F.concat(_hashes(F.array("own_text"), True), _parts(F.col("own_text"))))
+    own = F.array_distinct(F.concat(_hashes(F.array("own_plain"), True), _parts(F.col("own_plain"))))
     stripped = F.when(F.col("message")[text_col].isNotNull(), F.regexp_replace("own_text", r"\A\s+|\s+\z", ""))
     # written with all columns, so that the messages are read and parsed once
     written = materialize(
         messages.select(F.col(scope).alias("scope"), F.col(position).alias("at"), quote_levels(F.col(text_col)).alias("lines"),
                         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("message"))
         .withColumn("own_text", F.array_join(F.transform(own_lines, lambda line: line["content"]), "\n"))
+        .withColumn("own_plain", F.array_join(F.transform(own_lines, lambda line: line["plain"]), "\n"))
         .withColumn("quoted", quoted)
         .select("scope", "at", own.alias("own"), quotes.alias("quotes"),
                 F.struct(*[(stripped if c == text_col else F.col("message")[c]).alias(c) for c in kept]).alias("message")),
