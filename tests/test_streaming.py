@@ -1,5 +1,7 @@
 """Streams that arrive in batches, repeat lines late and restart midway."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from trolley.sources import schemas
@@ -83,3 +85,19 @@ def test_purchase_counts_compact_and_keep_merging(spark, scratch):
     # batches 2 and 3 followed the base, so the fourth run folded them too
     assert [b for b, _ in upserts.committed_bases(spark, f"{state}/base")] == [1, 3]
     assert sorted(tuple(r) for r in table.collect()) == [(1, 1, 3, 1, 3), (2, 2, 1, 1, 1)]
+
+
+def test_running_jobs_remember_earlier_batches_in_tables_not_in_memory(spark, scratch):
+    data = f"{scratch}/data"
+    _landing(spark, data, [(1, "a", 1, 1), (2, "b", 2, 1)], [(1, "fruit", 1), (2, "milk", 1)], [(1, "produce")],
+             [(10, 1, "prior", 1, 0, 9, None), (11, 1, "prior", 2, 0, 9, 3.0)])
+    for rows in ([(10, 1, 1, 0), (10, 1, 1, 0), (11, 2, 1, 1)], [(11, 2, 1, 1), (11, 1, 2, 1)], [(10, 1, 1, 0)]):
+        _drop_batch(spark, data, "order_lines_prior", rows, schemas.ORDER_LINES)
+    jobs = {"stream_aisle_reorder_counts": [("fruit", 2, 1), ("milk", 1, 1)]}
+    for name, expected in jobs.items():
+        job = getattr(counts, name, None) or getattr(upserts, name)
+        got = job(spark, data, state_dir=f"{scratch}/{name}", max_files_per_trigger=1)
+        assert sorted(tuple(r) for r in got.collect()) == expected
+        # a state store would hold every line ever seen
+        assert not os.path.exists(f"{scratch}/{name}/progress/state")
+        assert len(os.listdir(f"{scratch}/{name}/seen")) == 3

@@ -1,15 +1,19 @@
 """Running a Structured Streaming query to completion and reading its sink.
 
-Every streaming job here keeps its progress (source offsets and operator
-state) in a checkpoint folder on shared storage, so a stopped job restarts
-where it left off. Sinks are idempotent per micro-batch: each batch writes
-into its own folder, a batch replayed after a failure finds its folder
-already committed and writes nothing twice.
+Every streaming job here keeps its progress (source offsets) in a checkpoint
+folder on shared storage, so a stopped job restarts where it left off. What a
+job must remember of earlier batches it keeps in Parquet tables beside that,
+not in a state store: the rows seen so far are as many as the whole stream, and
+a first batch with years of history is then an ordinary distributed job. Sinks
+are idempotent per micro-batch: each batch writes into its own folder, a batch
+replayed after a failure finds its folder already committed and writes nothing
+twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +22,6 @@ from pyspark.sql.types import StructType
 from trolley.sources.tables import committed_attempt, list_dir, write_attempt
 
 BATCH_PREFIX = "batch="
-BATCH_COLUMN = "_batch"
 
 
 def stream_source_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -46,15 +49,6 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to its own folder, once."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out_dir.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
-        if committed_attempt(batch.sparkSession, target) is None:
-            write_attempt(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), target)
-    return write
-
-
 def committed_batches(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
     """(batch id, folder) of every committed micro-batch output, in batch order."""
     found = []
@@ -66,20 +60,37 @@ def committed_batches(spark: SparkSession, out_dir: str) -> list[tuple[int, str]
     return sorted(found)
 
 
-def run_until_caught_up(query_df: DataFrame, output_mode: str, checkpoint: str,
-                        out_dir: str) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    query = (query_df.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(batch_writer(out_dir))
+def write_batch(spark: SparkSession, out_dir: str, batch_id: int, build: Callable[[], DataFrame]) -> DataFrame:
+    """The output of a micro-batch in ``out_dir``: built and written unless it is there already."""
+    target = f"{out_dir.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
+    return spark.read.parquet(committed_attempt(spark, target) or write_attempt(build(), target))
+
+
+def write_new_rows(batch: DataFrame, batch_id: int, keys: list[str], out_dir: str) -> DataFrame:
+    """Write those rows of a micro-batch whose keys are new to ``out_dir``, each once, and read them back.
+
+    Earlier batches are searched only where their first key lies in this batch's
+    range, so a batch of new orders skips most files of old ones.
+    """
+    spark = batch.sparkSession
+
+    def build() -> DataFrame:
+        new = batch.dropDuplicates(keys)
+        earlier = [path for b, path in committed_batches(spark, out_dir) if b < batch_id]
+        if not earlier:
+            return new
+        low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
+        seen = (spark.read.parquet(*earlier).select(*[F.col(k).alias(f"_{k}") for k in keys])
+                .filter(F.col(f"_{keys[0]}").between(low, high) | F.col(f"_{keys[0]}").isNull()))
+        return new.join(seen, reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_anti")
+
+    return write_batch(spark, out_dir, batch_id, build)
+
+
+def run_until_caught_up(stream: DataFrame, merge: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Pass everything available now to ``merge`` batch by batch, then stop (restartable from ``checkpoint``)."""
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(merge)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-
-
-def latest_complete_result(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """The newest committed batch of a complete-mode sink (empty before any batch)."""
-    batches = committed_batches(spark, out_dir)
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(batches[-1][1]).drop(BATCH_COLUMN)

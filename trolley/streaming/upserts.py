@@ -1,16 +1,14 @@
 """Keyed tables merged batch by batch.
 
-``upsert_orders_table`` keeps one row per order id. Streaming deduplication
-on the key lets each order through exactly once, and the Parquet file sink
-commits every micro-batch atomically in its metadata log, so a replayed
-batch never adds rows twice and readers only see committed files.
+``upsert_orders_table`` keeps one row per order id. Each micro-batch writes the
+orders that no earlier batch brought, into a folder of its own that is published
+whole, so a replayed batch never adds rows twice.
 
 ``upsert_purchase_counts`` keeps (user, product) purchase counts. Each
-micro-batch emits the new totals of the keys it touched (update mode); those
-rows are appended, tagged with the batch id, to a change log, and the keyed
-table is the latest row of each key. Writing a batch costs only its own
+micro-batch writes the counts of its new lines to a change log, and the keyed
+table adds up the rows of each key. Writing a batch costs only its own
 rows, not a rewrite of the whole table. Once ``compact_after`` batches have
-piled up since the last base table, the latest row of every key is written
+piled up since the last base table, the rows of every key are added up
 as a new base table named after the last batch it covers, so a read takes
 the newest base plus only the batches after it. A base is published with
 its commit marker last; a stop midway leaves the previous base in use.
@@ -26,46 +24,48 @@ from trolley.session import job_dir
 from trolley.sources.tables import committed_attempt, list_dir, write_attempt
 from trolley.sources.schemas import ORDER_LINES, ORDERS
 from trolley.sources.shop import clean_orders, normalised_eval_set, read_table
-from trolley.streaming.runner import (BATCH_COLUMN, committed_batches, read_stream, run_until_caught_up,
-                                      stream_source_path)
+from trolley.streaming.runner import (committed_batches, read_stream, run_until_caught_up, stream_source_path,
+                                      write_batch, write_new_rows)
 
 
 def upsert_orders_table(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge order records into a table keyed by order id; return the table."""
-    state = state_dir or job_dir(spark, "upsert_orders_table", data_dir)
+    state = state_dir or job_dir(spark, "keyed_orders", data_dir)
     orders = read_stream(spark, stream_source_path(spark, data_dir, "shop_orders"),
                          ORDERS, max_files_per_trigger)
-    keyed = (orders.withColumn("eval_set", normalised_eval_set())
-             .dropDuplicates(["order_id"]))
     table = f"{state}/orders"
-    query = (keyed.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{state}/checkpoint")
-             .trigger(availableNow=True).start(table))
-    query.awaitTermination()
-    return spark.read.schema(ORDERS).parquet(table)
+    run_until_caught_up(orders.withColumn("eval_set", normalised_eval_set()),
+                        lambda batch, batch_id: write_new_rows(batch, batch_id, ["order_id"], table), f"{state}/progress")
+    batches = committed_batches(spark, table)
+    return spark.read.schema(ORDERS).parquet(*[path for _, path in batches]) if batches else spark.createDataFrame([], ORDERS)
 
 
-def purchase_count_updates(lines: DataFrame, prior_orders: DataFrame) -> DataFrame:
-    """Streaming plan: per (user, product), distinct prior orders holding it and
-    the first and last order number, over distinct lines of prior orders."""
-    # joined before repeats are dropped, so that a line which came before its order counts when replayed
-    placed = (lines.join(prior_orders.select("order_id", "user_id", "order_number"), "order_id")
-              .dropDuplicates(["order_id", "product_id"]))
+def placed_lines(lines: DataFrame, prior_orders: DataFrame) -> DataFrame:
+    """The lines of prior orders, with their user and order number."""
+    return (lines.select("order_id", "product_id")
+            .join(prior_orders.select("order_id", "user_id", "order_number"), "order_id"))
+
+
+def count_purchases(placed: DataFrame) -> DataFrame:
+    """Per (user, product): the orders holding it and the first and last order number, over distinct lines."""
     return placed.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.min("order_number").alias("first_order_number"),
         F.max("order_number").alias("last_order_number"))
 
 
-def latest_per_key(changes: DataFrame, keys: list[str], version: str,
-                   keep_version: bool = False) -> DataFrame:
-    """The newest row of each key in a change log (with its version if asked)."""
-    values = [c for c in changes.columns if c not in keys and c != version]
-    kept = [*values, version] if keep_version else values
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*kept), F.col(version)).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in kept])
+def purchase_count_updates(lines: DataFrame, prior_orders: DataFrame) -> DataFrame:
+    """``count_purchases`` over lines that may hold repeats."""
+    return count_purchases(placed_lines(lines, prior_orders).dropDuplicates(["order_id", "product_id"]))
+
+
+def added_up(changes: DataFrame) -> DataFrame:
+    """The purchase counts of each (user, product) over all rows of a change log."""
+    return changes.groupBy("user_id", "product_id").agg(
+        F.sum("n_orders").alias("n_orders"),
+        F.min("first_order_number").alias("first_order_number"),
+        F.max("last_order_number").alias("last_order_number"))
 
 
 BASE_PREFIX = "upto="
@@ -83,32 +83,15 @@ def committed_bases(spark: SparkSession, base_dir: str) -> list[tuple[int, str]]
     return sorted(found)
 
 
-def keyed_changes(spark: SparkSession, state: str) -> tuple[DataFrame | None, int, int]:
-    """Rows to fold for the current table: the newest base and the batches after it.
+def keyed_changes(spark: SparkSession, state: str) -> tuple[list[str], int, int]:
+    """What adds up to the current table: the folders of the newest base and the batches after it.
 
-    Returns (rows or None, last batch covered, number of batches after the base).
+    Returns (folders, last batch covered, number of batches after the base).
     """
-    bases = committed_bases(spark, f"{state}/base")
-    upto = bases[-1][0] if bases else -1
+    bases = committed_bases(spark, f"{state}/base")[-1:]
+    upto = bases[0][0] if bases else -1
     newer = [(b, path) for b, path in committed_batches(spark, f"{state}/changes") if b > upto]
-    parts = [spark.read.parquet(bases[-1][1])] if bases else []
-    if newer:
-        parts.append(spark.read.parquet(*[path for _, path in newer]))
-    if not parts:
-        return None, upto, 0
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows, (newer[-1][0] if newer else upto), len(newer)
-
-
-def compact(spark: SparkSession, state: str, keys: list[str]) -> int | None:
-    """Fold the newest base and later batches into a new base; return the last batch it covers."""
-    rows, last, n_newer = keyed_changes(spark, state)
-    if rows is None or n_newer == 0:
-        return None
-    target = f"{state}/base/{BASE_PREFIX}{last:012d}"
-    if committed_attempt(spark, target) is None:
-        write_attempt(latest_per_key(rows, keys, BATCH_COLUMN, keep_version=True), target)
-    return last
+    return [path for _, path in bases + newer], (newer[-1][0] if newer else upto), len(newer)
 
 
 def upsert_purchase_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -119,21 +102,27 @@ def upsert_purchase_counts(spark: SparkSession, data_dir: str, state_dir: str |
     Compacts first when ``compact_after`` or more batches follow the newest
     base table.
     """
-    state = state_dir or job_dir(spark, "upsert_purchase_counts", data_dir)
+    state = state_dir or job_dir(spark, "keyed_purchase_counts", data_dir)
     lines = read_stream(spark, stream_source_path(spark, data_dir, "order_lines_prior"),
                         ORDER_LINES, max_files_per_trigger)
     orders = clean_orders(read_table(spark, data_dir, "shop_orders"))
     prior_orders = orders.filter(F.col("eval_set") == "prior")
-    plan = purchase_count_updates(lines, prior_orders)
-    keys = ["user_id", "product_id"]
-    run_until_caught_up(plan, "update", f"{state}/checkpoint", f"{state}/changes")
-    _, _, n_newer = keyed_changes(spark, state)
-    if n_newer >= compact_after:
-        compact(spark, state, keys)
-    rows, _, _ = keyed_changes(spark, state)
-    if rows is None:
-        return spark.createDataFrame([], plan.schema)
-    return latest_per_key(rows, keys, BATCH_COLUMN)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # joined before repeats are dropped, so that a line which came before its order counts when replayed
+        new = write_new_rows(placed_lines(batch, prior_orders), batch_id, ["order_id", "product_id"], f"{state}/seen")
+        write_batch(batch.sparkSession, f"{state}/changes", batch_id, lambda: count_purchases(new))
+
+    run_until_caught_up(lines, merge, f"{state}/progress")
+    paths, last, n_newer = keyed_changes(spark, state)
+    if not paths:
+        return count_purchases(placed_lines(spark.createDataFrame([], ORDER_LINES), prior_orders))
+    if len(paths) == 1:
+        # one base or one batch has a row for each key already
+        return spark.read.parquet(*paths)
+    if n_newer < compact_after:
+        return added_up(spark.read.parquet(*paths))
+    return spark.read.parquet(write_attempt(added_up(spark.read.parquet(*paths)), f"{state}/base/{BASE_PREFIX}{last:012d}"))
 
 
 # Reference SQL (DuckDB dialect): the final tables after every batch.
