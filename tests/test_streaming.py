@@ -93,7 +93,8 @@ def test_running_jobs_remember_earlier_batches_in_tables_not_in_memory(spark, sc
              [(10, 1, "prior", 1, 0, 9, None), (11, 1, "prior", 2, 0, 9, 3.0)])
     for rows in ([(10, 1, 1, 0), (10, 1, 1, 0), (11, 2, 1, 1)], [(11, 2, 1, 1), (11, 1, 2, 1)], [(10, 1, 1, 0)]):
         _drop_batch(spark, data, "order_lines_prior", rows, schemas.ORDER_LINES)
-    jobs = {"stream_department_volume": [("produce", 3)], "stream_aisle_reorder_counts": [("fruit", 2, 1), ("milk", 1, 1)]}
+    jobs = {"stream_department_volume": [("produce", 3)], "stream_aisle_reorder_counts": [("fruit", 2, 1), ("milk", 1, 1)],
+            "upsert_purchase_counts": [(1, 1, 2, 1, 2), (1, 2, 1, 2, 2)]}
     for name, expected in jobs.items():
         job = getattr(counts, name, None) or getattr(upserts, name)
         got = job(spark, data, state_dir=f"{scratch}/{name}", max_files_per_trigger=1)
