@@ -25,6 +25,8 @@ ALLOW, BLOCK = "allow", "block"
 RULES = [(BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/")]
 FEATURES = ["url_length", "host_length", "depth", "digit_share", "entropy", "n_parameters", "n_host_parts",
             "n_hyphens", "suffix_share", "domain_share"]
+#: The mean share of each class that models must get right under host suffixes new to them.
+CARRIED_OVER = 0.6
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -87,8 +89,9 @@ def carries_over(known: DataFrame, fit: Callable[[DataFrame], Model]) -> bool:
     """Whether models tell the labels of pages whose host suffixes they were not fitted on.
 
     The suffixes, the most common first, fall into two halves by turns, and each
-    half is judged by a model of the other. Guessing gets half of each class right; two
-    standard errors more are asked for. False if a half lacks a class to learn.
+    half is judged by a model of the other. Guessing gets half of each class right; a
+    share of ``CARRIED_OVER`` is asked for, however many pages there are. False if a half
+    lacks a class to learn.
     """
     by_size = Window.orderBy(F.desc("n"), "suffix")
     # a row for each host suffix, of which there are far fewer than pages
@@ -99,8 +102,8 @@ def carries_over(known: DataFrame, fit: Callable[[DataFrame], Model]) -> bool:
         return False
     judged = [fit(halved.filter(F.col("half") == k)).transform(halved.filter(F.col("half") != k)) for k in (0, 1)]
     right = (judged[0].union(judged[1]).groupBy("label")
-             .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("share"), F.count(F.lit(1)).alias("n")).collect())
-    return sum(r.share for r in right) / 2 > 0.5 + 1 / min(r.n for r in right) ** 0.5
+             .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("share")).collect())
+    return sum(r.share for r in right) / 2 >= CARRIED_OVER
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame | None = None, rules: list[tuple[str, str]] | None = None,
