@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.shop_builder import small_shop
 from trolley.operators.evaluation import area_under_curve
-from trolley.plans import models
+from trolley.operators import logistic
+from trolley.plans import forecasts, models
 from trolley.plans.features import FeatureInputs
 from trolley.plans.forecasts import (NEW_VARIABLES, add_new_variables, compare_reorder_models, predict_test_orders, tree_scores,
                                      try_new_variables)
@@ -106,3 +107,12 @@ def test_new_variables_never_raise_the_deviance(spark, data_root):
     assert all(got["all"].deviance - 1e-6 <= got[v].deviance <= got["none"].deviance + 1e-6 for v in NEW_VARIABLES)
     assert got["none"].aic == pytest.approx(got["none"].deviance + 6) and got["all"].aic == pytest.approx(got["all"].deviance + 16)
     assert {v for v, r in got.items() if r.coefficient is None} == {"none", "all"}
+
+
+def test_new_variables_are_fitted_without_copies_of_the_rows(spark, tmp_path, scratch, monkeypatch):
+    columns = [*models.PERIODICITY_FEATURES, *NEW_VARIABLES]
+    rows = spark.range(400).select(F.col("id").alias("user_id"), F.lit(1).alias("product_id"), *[F.rand(k).alias(c) for k, c in enumerate(columns)],
+                                   (F.rand(99) < 0.4).cast("int").alias("selected"))
+    monkeypatch.setattr(forecasts, "add_new_variables", lambda inputs: rows)
+    monkeypatch.setattr(logistic, "materialize", lambda df, name: pytest.fail(f"{name} written again"))
+    assert try_new_variables(spark, small_shop(spark, str(tmp_path)), scratch).count() == 2 + len(NEW_VARIABLES)
