@@ -6,7 +6,7 @@ import zipfile
 
 import pytest
 
-from tests.shop_builder import small_shop
+from tests.shop_builder import small_shop, write_shop
 from trolley.plans import baskets, prep
 from trolley.sources import schemas
 from trolley.sources.csv_io import read_csv, write_csv
@@ -137,3 +137,20 @@ def test_dedupe_keeps_pruning_and_filters_at_the_scan(spark, data_root):
         .optimizedPlan().toString()
     # the eval_set filter sits below the deduplicating aggregate
     assert orders_plan.index("Aggregate") < orders_plan.index("Filter")
+
+
+def test_validation_reads_the_lines_once(spark, tmp_path, scratch):
+    from trolley.sources.shop import load_shop
+    from trolley.sources.tables import latest_committed
+    orders = [(1, 1, "prior", 1, 0, 10, None), (2, 1, "train", 2, 0, 10, 1.0)]
+    folder = write_shop(spark, str(tmp_path), orders, [(1, 1, 2, 0), (1, 1, 2, 0), (1, 7, 3, 0), (9, 1, 1, 0)],
+                        [(2, 1, 1, 1), (2, 8, 2, 0)], [(1, "Apple", 1, 1)], [(1, "fruit", 1)], [(1, "produce")])
+    found = {r.check: r.n_bad for r in prep.validate_shop_tables(spark, folder, out_dir=scratch).collect()}
+    assert {name: n for name, n in found.items() if n} == {"orphan_line": 1, "unknown_product": 2, "no_first_line": 1}
+    run = latest_committed(spark, scratch)
+    assert run.read("valid/order_lines_prior").collect() == [(1, 1, 2, 0)]
+    assert run.read("valid/order_lines_train").collect() == [(2, 1, 1, 1)]
+    raw = [read_table(spark, folder, f"order_lines_{table}") for table in ("prior", "train")]
+    checked = prep.materialize(prep.checked_lines(load_shop(spark, folder), *raw), "checked_lines")
+    checks = prep.violations(load_shop(spark, folder), checked)
+    assert not [path for bad in checks.values() for path in bad.inputFiles() if "order_lines" in path]

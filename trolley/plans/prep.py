@@ -16,7 +16,7 @@ from trolley.plans.cleaning_sql import CLEAN_CTES
 from trolley.session import job_dir
 from trolley.sources.schemas import SHOP_TABLES
 from trolley.sources.shop import Shop, clean_orders, dedupe, load_shop, read_table
-from trolley.sources.tables import RunFolder
+from trolley.sources.tables import RunFolder, materialize
 
 
 def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,36 +44,47 @@ def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # Validation
 # ---------------------------------------------------------------------------
 
-def violations(shop: Shop, raw_prior: DataFrame, raw_train: DataFrame) -> dict[str, DataFrame]:
-    """The offending rows of each check, keyed by check name."""
+LINE_KEYS = ["order_id", "product_id"]
+
+
+def checked_lines(shop: Shop, raw_prior: DataFrame, raw_train: DataFrame) -> DataFrame:
+    """The lines of both tables, one row for each order and product, with all that the checks ask of a line.
+
+    ``line_table`` names the table, ``n_versions`` counts the distinct rows, ``in_prior``
+    says whether the order is a prior one (NULL: there is no such order), and
+    ``known_product`` whether the catalog has the product. All comes from one
+    shuffle of the lines, by order.
+    """
+    raw = (raw_prior.withColumn("line_table", F.lit("prior"))
+           .unionByName(raw_train.withColumn("line_table", F.lit("train"))))
+    lines = (raw.repartition("order_id").distinct().groupBy("line_table", *LINE_KEYS)
+             .agg(F.first("add_to_cart_order").alias("add_to_cart_order"), F.first("reordered").alias("reordered"),
+                  F.count(F.lit(1)).alias("n_versions")))
+    is_prior = F.coalesce(F.col("eval_set") == "prior", F.lit(False))
+    orders = shop.orders.groupBy("order_id").agg(F.max(is_prior).alias("in_prior"))
+    products = shop.products.select("product_id", F.lit(True).alias("known_product")).distinct()
+    return (lines.join(orders, "order_id", "left").join(products, "product_id", "left")
+            .withColumn("known_product", F.coalesce("known_product", F.lit(False))))
+
+
+def violations(shop: Shop, checked: DataFrame) -> dict[str, DataFrame]:
+    """The offending rows of each check, keyed by check name; ``checked`` are the ``checked_lines``."""
     orders = shop.orders
-    known_orders = orders.select("order_id")
-    known_products = shop.products.select("product_id")
-    lines = (shop.prior_lines.withColumn("line_table", F.lit("prior"))
-             .unionByName(shop.train_lines.withColumn("line_table", F.lit("train"))))
-    prior_orders = shop.orders_in("prior").select("order_id")
-    first_lines = (shop.prior_lines.join(prior_orders, "order_id", "left_semi")
-                   .groupBy("order_id")
+    lines = checked.select(*LINE_KEYS, "add_to_cart_order", "reordered", "line_table", "in_prior", "known_product")
+    first_lines = (checked.filter("line_table = 'prior' AND in_prior").groupBy("order_id")
                    .agg(F.count_if(F.col("add_to_cart_order") == 1).alias("n_first_lines"),
                         F.count(F.lit(1)).alias("n_lines")))
-
-    def repeated(raw: DataFrame, table: str) -> DataFrame:
-        return (raw.distinct().groupBy("order_id", "product_id")
-                .agg(F.count(F.lit(1)).alias("n_versions"))
-                .filter(F.col("n_versions") > 1)
-                .withColumn("line_table", F.lit(table)))
-
     valid_sets = F.coalesce(F.col("eval_set").isin("prior", "train", "test"), F.lit(False))
     dow, hour = F.col("order_dow"), F.col("order_hour_of_day")
     return {
         "bad_eval_set": orders.filter(~valid_sets),
         "bad_weekday": orders.filter(dow.isNull() | (dow < 0) | (dow > 6)),
         "bad_hour": orders.filter(hour.isNull() | (hour < 0) | (hour > 23)),
-        "orphan_line": lines.join(known_orders, "order_id", "left_anti"),
-        "unknown_product": lines.join(known_products, "product_id", "left_anti"),
+        "orphan_line": lines.filter("in_prior IS NULL").drop("in_prior", "known_product"),
+        "unknown_product": lines.filter("NOT known_product").drop("in_prior", "known_product"),
         "no_first_line": first_lines.filter(F.col("n_first_lines") == 0),
         "two_first_lines": first_lines.filter(F.col("n_first_lines") > 1),
-        "repeated_line": repeated(raw_prior, "prior").unionByName(repeated(raw_train, "train")),
+        "repeated_line": checked.filter("n_versions > 1").select(*LINE_KEYS, "n_versions", "line_table"),
     }
 
 
@@ -87,7 +98,8 @@ def validate_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     raw_prior = read_table(spark, data_dir, "order_lines_prior")
     raw_train = read_table(spark, data_dir, "order_lines_train")
     run = RunFolder.open(spark, out_dir or job_dir(spark, "validate_shop_tables", data_dir))
-    checks = violations(shop, raw_prior, raw_train)
+    checked = materialize(checked_lines(shop, raw_prior, raw_train), "checked_lines")
+    checks = violations(shop, checked)
     counts = []
     for name, bad in checks.items():
         counts.append((name, run.table(f"quarantine/{name}", lambda bad=bad: bad).count()))
@@ -96,14 +108,10 @@ def validate_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None
         run.read(f"quarantine/{c}").select("order_id")
         for c in ("bad_eval_set", "bad_weekday", "bad_hour")])
     run.table("valid/shop_orders", lambda: shop.orders.join(bad_orders, "order_id", "left_anti"))
-    for table, lines in (("prior", shop.prior_lines), ("train", shop.train_lines)):
-        bad_lines = reduce(DataFrame.unionByName, [
-            run.read(f"quarantine/{c}").filter(F.col("line_table") == table)
-            .select("order_id", "product_id")
-            for c in ("orphan_line", "unknown_product")])
+    valid = checked.filter("in_prior IS NOT NULL AND known_product")
+    for table in ("prior", "train"):
         run.table(f"valid/order_lines_{table}",
-                  lambda lines=lines, bad_lines=bad_lines:
-                  lines.join(bad_lines, ["order_id", "product_id"], "left_anti"))
+                  lambda table=table: valid.filter(F.col("line_table") == table).select(*LINE_KEYS, "add_to_cart_order", "reordered"))
     run.commit({"checks": dict(counts)})
     return spark.createDataFrame(counts, "check string, n_bad bigint")
 
