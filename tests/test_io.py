@@ -139,6 +139,16 @@ def test_dedupe_keeps_pruning_and_filters_at_the_scan(spark, data_root):
     assert orders_plan.index("Aggregate") < orders_plan.index("Filter")
 
 
+def test_lines_are_shuffled_once_to_be_joined_to_their_orders(spark, data_root):
+    from trolley.sources.shop import load_shop
+    folder = os.path.join(data_root, "sf0.001")
+    orders = read_table(spark, folder, "shop_orders").select("order_id").hint("merge")
+    joined = load_shop(spark, folder).prior_lines.select("order_id", "product_id").join(orders, "order_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    # one for the lines, one for the orders
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_validation_reads_the_lines_once(spark, tmp_path, scratch):
     from trolley.sources.shop import load_shop
     from trolley.sources.tables import latest_committed

@@ -108,7 +108,12 @@ class Shop:
 
     @cached_property
     def prior_lines(self) -> DataFrame:
-        return dedupe(self.raw_prior_lines, "order_lines_prior")
+        """The distinct prior lines, dealt out by order.
+
+        Most analyses join them to their orders next, which then needs no second
+        shuffle. An order has no more distinct lines than there are products.
+        """
+        return dedupe(self.raw_prior_lines.repartition("order_id"), "order_lines_prior")
 
     @cached_property
     def train_lines(self) -> DataFrame:
