@@ -69,6 +69,15 @@ def test_trees_learn_what_a_line_cannot(spark):
     assert tree_scores(pairs.filter("selected = 1"), pairs).filter("probability IS NOT NULL").count() == 0
 
 
+def test_trees_are_fitted_on_counts_of_all_pairs(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(forecasts, "materialize", lambda df, name: written.append(df.cache()) or written[-1])
+    pairs = spark.range(3000).selectExpr("id % 3 AS n_orders", "id % 2 * 1D AS recency", "2D AS d", "7D AS p",
+                                         "id % 2 / 2D AS attractiveness", "int(id % 2) AS selected")
+    assert area_under_curve(tree_scores(pairs, pairs)) == 1
+    assert written[0].count() == 6 and written[0].agg(F.sum("n_pairs")).first()[0] == 3000
+
+
 def test_models_are_compared_on_the_same_pairs(spark, data_root, scratch):
     rows = compare_reorder_models(spark, f"{data_root}/sf0.001", out_dir=scratch).collect()
     assert {(r.model, r.threshold) for r in rows} == {(m, t) for m in ("count", "periodicity", "alternative") for t in (0.5, 0.9)}
