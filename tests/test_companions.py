@@ -58,6 +58,19 @@ def test_companions_equal_brute_force(spark, shop):
     assert all(got[k] == pytest.approx(expected[k]) for k in got)
 
 
+def test_pairs_are_not_dealt_out_again_to_look_up_their_products(spark, shop, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        bought_together(spark, shop[0]).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    # the only sorted joins are those of the parts of large baskets
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 1
+
+
 def test_suggestions_equal_brute_force(spark, shop):
     folder, orders, prior, train = shop
     known = companions(orders, prior)
@@ -85,7 +98,7 @@ def test_suggestions_equal_brute_force(spark, shop):
 def test_pairs_of_large_baskets_come_from_blocks(spark):
     rng = random.Random(4)
     baskets = {k: rng.sample(range(60), n) for k, n in enumerate([1, 2, 9, 30, 60, 60])}
-    lines = spark.createDataFrame([(k, p) for k, b in baskets.items() for p in b], "basket long, item long")
+    lines = spark.createDataFrame([(k, p) for k, b in baskets.items() for p in b + b[:2]], "basket long, item long")
     blocks = basket_blocks(lines, "basket", "item", block_items=7)
     assert blocks.filter("basket = 4").count() > 5
     got = {(r["first"], r["second"]): r.n_together for r in pair_counts(blocks, "basket").collect()}

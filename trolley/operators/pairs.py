@@ -2,10 +2,9 @@
 
 A basket of k items has k * (k - 1) / 2 pairs, so one enormous basket (a
 wholesale order, a replayed feed) has more than all others together. Baskets
-are cut into blocks of about ``BLOCK_ITEMS`` items by a hash of the item. Most
-have one block, which gives its pairs right away; the blocks of larger ones
-are joined two by two, so their pairs come from as many tasks as there are
-pairs of blocks.
+are cut into blocks of up to ``BLOCK_ITEMS`` items. Most have one block, which
+gives its pairs right away; the blocks of larger ones are joined two by two, so
+their pairs come from as many tasks as there are pairs of blocks.
 """
 
 from __future__ import annotations
@@ -17,13 +16,16 @@ BLOCK_ITEMS = 128
 
 
 def basket_blocks(lines: DataFrame, basket: str, item: str, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """Blocks of the items of each basket: the basket, ``n_blocks``, ``block`` and ``items`` in order.
+    """Blocks of the distinct items of each basket: the basket, ``n_blocks``, ``block`` (from 0) and ``items`` in order.
 
-    ``lines`` holds each item of a basket once.
+    ``lines`` may hold an item of a basket more than once. One aggregate drops
+    the repeats and gathers the rest: a basket is at most a list of all items.
     """
-    sizes = lines.groupBy(basket).agg(F.ceil(F.count(F.lit(1)) / block_items).alias("n_blocks"))
-    return (lines.join(sizes, basket).withColumn("block", F.pmod(F.xxhash64(item), "n_blocks"))
-            .groupBy(basket, "n_blocks", "block").agg(F.array_sort(F.collect_list(item)).alias("items")))
+    baskets = (lines.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
+               .withColumn("n_blocks", F.ceil(F.size("items") / block_items)))
+    return (baskets.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+            .select(basket, "n_blocks", "block",
+                    F.slice("items", (F.col("block") * block_items + 1).cast("int"), F.lit(block_items)).alias("items")))
 
 
 def pair_counts(blocks: DataFrame, basket: str) -> DataFrame:

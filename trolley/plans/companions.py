@@ -23,14 +23,17 @@ SAME_SCORE = 1e-9
 
 def companions_of(shop: Shop, n: int = COMPANIONS) -> DataFrame:
     prior = shop.orders_in("prior").select("order_id")
-    lines = shop.prior_lines.select("order_id", "product_id").join(prior, "order_id", "left_semi")
+    # repeated lines are dropped as the baskets are gathered
+    lines = shop.raw_prior_lines.select("order_id", "product_id").repartition("order_id").join(prior, "order_id", "left_semi")
     blocks = materialize(basket_blocks(lines, "order_id", "product_id"), "basket_blocks")
-    n_baskets = blocks.select("order_id").distinct().count()
+    n_baskets = blocks.filter("block = 0").count()
     held = materialize(blocks.select(F.explode("items").alias("product_id")).groupBy("product_id").count(), "product_baskets")
-    by = lambda name: held.select(F.col("product_id").alias(name), F.col("count").alias(f"n_{name}"))
-    # whole numbers beyond 64 bits at large scale
-    whole = lambda name: F.col(name).cast("decimal(19,0)")
-    excess = F.lit(n_baskets).cast("decimal(19,0)") * whole("n_together") - whole("n_first") * whole("n_second")
+    # a row for each product fits every executor; the pairs are far too many to be dealt out anew for each side
+    by = lambda name: F.broadcast(held.select(F.col("product_id").alias(name), F.col("count").alias(f"n_{name}")))
+    # no product exceeds the square of the baskets; decimals, for those beyond 64 bits, are several times slower to sort
+    whole = "long" if n_baskets ** 2 < 2 ** 63 else "decimal(19,0)"
+    excess = (F.lit(n_baskets).cast(whole) * F.col("n_together").cast(whole)
+              - F.col("n_first").cast(whole) * F.col("n_second").cast(whole))
     close = (pair_counts(blocks, "order_id").join(by("first"), "first").join(by("second"), "second")
              .withColumn("excess", excess).filter("excess > 0"))
     side = lambda x, y: F.struct(F.col(x).alias("product_id"), F.col(y).alias("companion_id"),
