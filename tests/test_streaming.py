@@ -102,3 +102,20 @@ def test_running_jobs_remember_earlier_batches_in_tables_not_in_memory(spark, sc
         # a state store would hold every line ever seen
         assert not os.path.exists(f"{scratch}/{name}/progress/state")
         assert len(os.listdir(f"{scratch}/{name}/seen")) == 3
+
+
+def test_seen_lines_lie_by_order(spark, scratch):
+    data, state, coalesce = f"{scratch}/data", f"{scratch}/state", "spark.sql.adaptive.coalescePartitions.enabled"
+    _landing(spark, data, [(1, "a", 1, 1)], [(1, "fruit", 1)], [(1, "produce")], [(1, 1, "prior", 1, 0, 9, None)])
+    lines = [(order, product, product, 0) for order in range(1, 9) for product in range(1, 9)]
+    _drop_batch(spark, data, "order_lines_prior", lines + lines[:9], schemas.ORDER_LINES)
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        got = counts.stream_department_volume(spark, data, state_dir=state)
+    finally:
+        spark.conf.set(coalesce, before)
+    assert {tuple(r) for r in got.collect()} == {("produce", 8), (None, 56)}
+    seen = spark.read.parquet(f"{state}/seen/*/*").select("order_id", F.input_file_name().alias("file"))
+    assert seen.count() == 64 and seen.select("file").distinct().count() > 1
+    assert seen.distinct().count() == 8

@@ -66,7 +66,7 @@ def run_counts(spark: SparkSession, data_dir: str, name: str, schema: StructType
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        new = write_new_rows(batch, batch_id, keys, seen)
+        new = write_new_rows(batch, batch_id, keys, seen, deal=True)
         earlier = [path for b, path in committed_batches(session, results) if b < batch_id]
 
         def total() -> DataFrame:

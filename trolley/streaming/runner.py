@@ -66,16 +66,18 @@ def write_batch(spark: SparkSession, out_dir: str, batch_id: int, build: Callabl
     return spark.read.parquet(committed_attempt(spark, target) or write_attempt(build(), target))
 
 
-def write_new_rows(batch: DataFrame, batch_id: int, keys: list[str], out_dir: str) -> DataFrame:
+def write_new_rows(batch: DataFrame, batch_id: int, keys: list[str], out_dir: str, deal: bool = False) -> DataFrame:
     """Write those rows of a micro-batch whose keys are new to ``out_dir``, each once, and read them back.
 
     Earlier batches are searched only where their first key lies in this batch's
-    range, so a batch of new orders skips most files of old ones.
+    range, so a batch of new orders skips most files of old ones. With ``deal`` the
+    rows are dealt out by their first key before repeats are dropped, not after a
+    first pass over them: that pass costs more than it saves where few rows repeat.
     """
     spark = batch.sparkSession
 
     def build() -> DataFrame:
-        new = batch.dropDuplicates(keys)
+        new = (batch.repartition(keys[0]) if deal else batch).dropDuplicates(keys)
         earlier = [path for b, path in committed_batches(spark, out_dir) if b < batch_id]
         if not earlier:
             return new
