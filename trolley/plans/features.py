@@ -388,6 +388,7 @@ def build_reorder_features_run(spark: SparkSession, data_dir: str,
     timeline = run.table("order_timeline", lambda: timeline_of(shop))
     written["order_timeline"] = timeline
     inputs = FeatureInputs.build(shop, timeline)
+    inputs.baskets = baskets_of(written["labelled_history"].filter("set = 'history'"))
     written["product_periodicity"] = run.table("product_periodicity", lambda: periodicity_of(inputs.labelled_pairs))
     inputs.periodicity = written["product_periodicity"]
     written["reorder_labels"] = run.table("reorder_labels", inputs.labels)
