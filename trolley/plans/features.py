@@ -146,6 +146,22 @@ def basket_pair_stats_of(placed: DataFrame, busy: DataFrame, targets: DataFrame
     return pairs.select(*known).filter("n_orders > 0")
 
 
+def next_purchases_of(placed: DataFrame, busy: DataFrame) -> DataFrame:
+    """Each purchase in ``placed`` baskets with the ``before`` and ``after`` days of the same user's purchases of the product.
+
+    Baskets are shuffled by user and opened there. Only the lines of ``busy`` users are
+    dealt out one by one, in blocks of order positions.
+    """
+    pair = ["user_id", "product_id"]
+    opened = lambda baskets: baskets.withColumn("product_id", F.explode("products")).drop("products")
+    of_pair = Window.partitionBy(*pair).orderBy("order_number")
+    usual = (opened(placed.join(F.broadcast(busy), "user_id", "left_anti").repartition("user_id"))
+             .withColumn("before", F.lag("day").over(of_pair)).withColumn("after", F.lead("day").over(of_pair)))
+    lines = opened(placed.join(F.broadcast(busy), "user_id", "left_semi")).withColumn("_back", -F.col("order_number"))
+    both = previous_value(previous_value(lines, pair, "order_number", "day", "before"), pair, "_back", "day", "after")
+    return usual.unionByName(both.drop("_back"))
+
+
 def whole_users(pairs: DataFrame) -> DataFrame:
     """Pair statistics with the last day of busy users taken over all parts of their products."""
     busy = pairs.filter("parts > 1").groupBy("user_id").agg(F.max("last_day").alias("_last_day"))
@@ -311,10 +327,8 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history purchase with the days since the user's previous purchase
     of the same product (NULL on the first)."""
     inputs = _inputs(spark, data_dir)
-    rows = inputs.history.select("user_id", "product_id", "order_number", "day")
-    with_prev = previous_value(rows, ["user_id", "product_id"], "order_number", "day", "_prev")
-    return with_prev.select("user_id", "product_id", "order_number", "day",
-                            (F.col("day") - F.col("_prev")).alias("interval_days"))
+    return next_purchases_of(inputs.placed, busy_users_of(inputs.shop)).select(
+        "user_id", "product_id", "order_number", "day", (F.col("day") - F.col("before")).alias("interval_days"))
 
 
 def product_periodicity(spark: SparkSession, data_dir: str) -> DataFrame:
