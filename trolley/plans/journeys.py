@@ -8,9 +8,8 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trolley.operators.scans import previous_value
 from trolley.plans.cleaning_sql import CLEAN_CTES
-from trolley.plans.features import history_of, timeline_of
+from trolley.plans.features import baskets_of, busy_users_of, next_purchases_of, timeline_of
 from trolley.sources.shop import load_shop
 from trolley.sources.tables import materialize
 
@@ -42,17 +41,15 @@ def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     more rows than days.
     """
     shop = load_shop(spark, data_dir)
-    timeline = materialize(timeline_of(shop, shop.orders_in("prior")), "order_days")
-    bought = materialize(history_of(shop, timeline).select("user_id", "product_id", "order_number", "day"), "purchase_days")
-    pair = ["user_id", "product_id"]
-    ended = (previous_value(bought, pair, "order_number", "day", "before").filter("before IS NOT NULL")
-             .groupBy("product_id", (F.col("day") - F.col("before")).alias("days"))
-             .agg(F.count(F.lit(1)).alias("n_ended"), F.lit(0).cast("long").alias("n_open")))
+    timeline = materialize(timeline_of(shop, shop.raw_orders.filter("eval_set = 'prior'")), "order_days")
     last_day = timeline.groupBy("user_id").agg(F.max("day").alias("last_day"))
-    still = (bought.groupBy(*pair).agg(F.max_by("day", "order_number").alias("day")).join(last_day, "user_id")
-             .groupBy("product_id", (F.col("last_day") - F.col("day")).alias("days"))
-             .agg(F.lit(0).cast("long").alias("n_ended"), F.count(F.lit(1)).alias("n_open")))
-    return survival_curve(ended.union(still), "product_id")
+    # the last order comes with each basket, which is far fewer rows than purchases
+    placed = (timeline.select("order_id", "user_id", "order_number", "day").join(baskets_of(shop.raw_prior_lines), "order_id")
+              .drop("order_id").join(last_day, "user_id"))
+    waits = next_purchases_of(placed, busy_users_of(shop)).groupBy(
+        "product_id", (F.coalesce("after", "last_day") - F.col("day")).alias("days")).agg(
+        F.count("after").alias("n_ended"), F.count(F.when(F.col("after").isNull(), 1)).alias("n_open"))
+    return survival_curve(waits, "product_id")
 
 
 def frequent_sequences(starts: DataFrame, user: str, item: str, order: str, min_users: int) -> DataFrame:
